@@ -38,6 +38,16 @@ def migrate_raw_table(stored_raw: DataFrame, path: str) -> None:
     write_raw_table(raw_table.with_event_date(raw_table.from_stored_raw(stored_raw)), path)
 
 
+def load_raw_set(stored_raw: DataFrame, path: str) -> None:
+    """Writes the exported raw table as the keyed raw-event set the upserts maintain.
+
+    Like ``migrate_raw_table``, but rows repeated in the export are written once, so the table
+    starts as what its key promises: one row per (user, type, item, millisecond time).
+    """
+    keyed = raw_table.from_stored_raw(stored_raw).dropDuplicates(list(raw_table.RAW_KEY))
+    write_raw_table(raw_table.with_event_date(keyed), path)
+
+
 def backfill_raw_table(log: DataFrame, raw_path: str, quarantine_path: str) -> None:
     """Validates landed log messages, quarantines the rejected ones and upserts the valid events.
 
@@ -94,14 +104,15 @@ def archive_documents(log: DataFrame) -> DataFrame:
 
 def _stage_raw(spark: SparkSession, data_dir: str, work: str) -> str:
     path = f"{work}/raw_table"
-    migrate_raw_table(T.raw_interactions(spark, data_dir), path)
+    load_raw_set(T.raw_interactions(spark, data_dir), path)
     return path
 
 
 def raw_table_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converts the exported raw table to integer ids, partitioned by event date."""
     use_utc(spark)
-    path = _stage_raw(spark, data_dir, new_work_dir(spark, "raw_table_migration"))
+    path = f"{new_work_dir(spark, 'raw_table_migration')}/raw_table"
+    migrate_raw_table(T.raw_interactions(spark, data_dir), path)
     return read_raw_table(spark, path)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -49,6 +50,18 @@ STORED_RAW = StructType(
 )
 
 
+# The raw event table: integer ids, millisecond times, partitioned by the UTC event date.
+RAW_TABLE = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("interaction_type", StringType()),
+        StructField("item_id", LongType()),
+        StructField("timestamp", TimestampType()),
+        StructField("event_date", DateType()),
+    ]
+)
+
+
 def snapshot_schema(key: str) -> StructType:
     """Schema of a stored per-key count snapshot (``user_aggregates`` / ``item_aggregates``)."""
     return StructType(

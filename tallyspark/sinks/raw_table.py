@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators.raw_table import dedupe_events, with_event_date
-from tallyspark.schemas import RAW_KEY
+from tallyspark.schemas import RAW_KEY, RAW_TABLE
 
 PARTITION_COLUMN = "event_date"
 RAW_COLUMNS = (*RAW_KEY, PARTITION_COLUMN)
@@ -29,7 +29,8 @@ def write_raw_table(raw: DataFrame, path: str, mode: str = "errorifexists") -> N
 
 
 def read_raw_table(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*RAW_COLUMNS)
+    """The raw table at ``path`` with its declared schema (an empty table reads as no rows)."""
+    return spark.read.schema(RAW_TABLE).parquet(path).select(*RAW_COLUMNS)
 
 
 def _touched_dates(new_rows: DataFrame) -> list[dt.date] | None:

@@ -90,15 +90,21 @@ def start_append_query(
     return _trigger(writer, trigger, available_now).start()
 
 
-def supervise(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Waits until every query ends; when one fails, stops all of them and re-raises its error."""
+def supervise(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Waits until every query ends; when one fails, stops all of them and re-raises its error.
+
+    Only the given queries are watched, so queries of other jobs in the same session neither
+    end nor fail this wait.
+    """
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
+        while True:
             for q in queries:
                 if q.exception() is not None:
                     raise q.exception()
+            active = [q for q in queries if q.isActive]
+            if not active:
+                return
+            active[0].awaitTermination(poll_seconds)
     finally:
         for q in queries:
             if q.isActive:
