@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.events import MICROS_PER_DAY, MICROS_PER_SECOND, utc_date
-from tallyspark.operators.messages import is_valid, parsed_messages
+from tallyspark.operators.messages import parsed_messages
 
 # Lag bands: name and exclusive upper bound in microseconds; each band starts where the
 # previous one ends, the first at 0. Negative lags form the band "ahead".
@@ -49,6 +49,6 @@ def repeated_messages(log: DataFrame) -> DataFrame:
     )
     parsed = parsed_messages(grouped, ["deliveries", "first_ingest_time", "last_ingest_time"])
     return parsed.select(
-        "payload", "deliveries", "first_ingest_time", "last_ingest_time", is_valid().alias("valid")
+        "payload", "deliveries", "first_ingest_time", "last_ingest_time", F.col("_valid").alias("valid")
     )
 

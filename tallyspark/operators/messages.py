@@ -7,10 +7,17 @@ the parse expressions are not cheap to repeat, and whole-stage codegen fuses the
 
 A message is *valid* when all four event fields parse to non-null values. Valid messages are
 the events every count and the raw table use; the rest form the quarantine.
+
+The parsed messages pass through ``observe``, which records how many messages were parsed and
+how many were valid (visible in query listeners and in streaming progress), and also keeps
+the optimizer from pushing validity filters below the parse, where the parse expressions
+would be inlined into the filter and evaluated again for every field.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,16 +68,24 @@ _PICKERS = {
 }
 
 
-def parsed_messages(log: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Every message with ``payload`` text, the four event fields and a ``_doc_ok`` flag.
+def parsed_messages(
+    log: DataFrame, keep: list[str] | tuple[str, ...] = (), metrics_name: str | None = None
+) -> DataFrame:
+    """Every message with ``payload`` text, the four event fields, ``_doc_ok`` and ``_valid``.
 
     ``keep`` names log columns carried through (for example the log position). One row per
-    message; nothing is filtered.
+    message; nothing is filtered. ``metrics_name`` names the observed message counts
+    (``messages`` and ``valid_messages``); by default a unique name is used.
     """
     keep = list(keep)
     staged = _with_members(_with_document(log, keep), keep, EVENT_FIELDS)
     fields = [_PICKERS[n](F.col(f"_m_{n}"), F.col(f"_k_{n}")).alias(n) for n in EVENT_FIELDS]
-    return staged.select(*keep, "payload", F.col("_doc").isNotNull().alias("_doc_ok"), *fields)
+    parsed = staged.select(*keep, "payload", F.col("_doc").isNotNull().alias("_doc_ok"), *fields)
+    parsed = parsed.select("*", is_valid().alias("_valid"))
+    name = metrics_name or f"log_parse_{uuid.uuid4().hex[:8]}"
+    return parsed.observe(
+        name, F.count(F.lit(1)).alias("messages"), F.count_if(F.col("_valid")).alias("valid_messages")
+    )
 
 
 def is_valid() -> Column:
@@ -111,7 +126,7 @@ def parse_with_ingest_time(log: DataFrame) -> DataFrame:
 def mark_valid(log: DataFrame) -> DataFrame:
     """Every message with its position, payload, parsed fields and a ``valid`` flag."""
     parsed = parsed_messages(log, POSITION)
-    return parsed.select(*POSITION, "payload", *EVENT_FIELDS, is_valid().alias("valid"))
+    return parsed.select(*POSITION, "payload", *EVENT_FIELDS, F.col("_valid").alias("valid"))
 
 
 def split_rejects(log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -123,8 +138,8 @@ def split_rejects(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     the log is read once.
     """
     classified = parsed_messages(log.withColumnRenamed("timestamp", "ingest_timestamp"), [*POSITION, "ingest_timestamp"])
-    valid = classified.filter(is_valid()).select(*EVENT_FIELDS, *POSITION, "ingest_timestamp")
-    rejected = classified.filter(~is_valid()).select(*POSITION, "payload", "ingest_timestamp")
+    valid = classified.filter(F.col("_valid")).select(*EVENT_FIELDS, *POSITION, "ingest_timestamp")
+    rejected = classified.filter(~F.col("_valid")).select(*POSITION, "payload", "ingest_timestamp")
     return valid, rejected
 
 

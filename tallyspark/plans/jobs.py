@@ -68,7 +68,7 @@ def _classified(log: DataFrame) -> DataFrame:
     )
     return parsed.select(
         *messages.POSITION, "ingest_timestamp", "payload", "user_id", "interaction_type", "item_id", "timestamp",
-        messages.is_valid().alias("valid"),
+        F.col("_valid").alias("valid"),
     )
 
 
