@@ -80,15 +80,24 @@ def kind_time_text(m: Column, kind: Column) -> Column:
 
 
 def iso_text_to_timestamp(text: Column) -> Column:
-    """ISO-8601 event time text to TIMESTAMP, zoneless text read as UTC; anything else null."""
-    parts = [F.regexp_extract(text, ISO_EVENT_TIME, i) for i in (1, 2, 3, 5)]
-    date, hour_minute, seconds, zone = parts
+    """ISO-8601 event time text to TIMESTAMP, zoneless text read as UTC; anything else null.
+
+    One regular-expression match validates the shape; the canonical text handed to the cast
+    (``T`` separator, seconds, explicit zone) is then cut out with plain string functions,
+    which is what keeps this cheap enough for every message of the log.
+    """
+    n = F.length(text)
+    sign = F.substring(text, -6, 1)
+    zone_len = F.when(text.endswith("Z"), F.lit(1)).when((sign == "+") | (sign == "-"), F.lit(6)).otherwise(F.lit(0))
+    body_len = n - zone_len
+    zone = F.when(zone_len == 0, F.lit("Z")).otherwise(F.substring(text, body_len + 1, 6))
+    clock = F.substring(text, F.lit(12), body_len - 11)
     normalized = F.concat(
-        date,
+        F.substring(text, 1, 10),
         F.lit("T"),
-        hour_minute,
-        F.when(seconds == "", F.lit(":00")).otherwise(seconds),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+        clock,
+        F.when(body_len == 16, F.lit(":00")).otherwise(F.lit("")),
+        zone,
     )
     return F.when(text.rlike(ISO_EVENT_TIME), normalized.try_cast("timestamp"))
 
