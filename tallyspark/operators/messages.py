@@ -25,6 +25,8 @@ from tallyspark.functions.events import (
     decode_payload as decode_value,
 )
 from tallyspark.functions.events import (
+    epoch_seconds_to_timestamp,
+    iso_text_to_timestamp,
     json_kind,
     kind_integer,
     kind_string,
@@ -62,12 +64,32 @@ def _with_members(df: DataFrame, keep: list[str], names: tuple[str, ...]) -> Dat
 
 _PICKERS = {
     "interaction_type": kind_string,
-    "timestamp": kind_time,
     "user_id": kind_integer,
     "item_id": kind_integer,
 }
 
 
+def _with_values(staged: DataFrame, keep: list[str]) -> DataFrame:
+    """Stage 5 and 6: typed values; the time member first as text or seconds, then a timestamp.
+
+    The time text gets its own projection so that the several string functions reading it see
+    a column, not a repeated variant lookup.
+    """
+    m, k = F.col("_m_timestamp"), F.col("_k_timestamp")
+    values = staged.select(
+        *keep,
+        "payload",
+        F.col("_doc").isNotNull().alias("_doc_ok"),
+        *[_PICKERS[n](F.col(f"_m_{n}"), F.col(f"_k_{n}")).alias(n) for n in _PICKERS],
+        kind_string(m, k).alias("_time_text"),
+        kind_integer(m, k).alias("_time_seconds"),
+    )
+    timestamp = F.coalesce(
+        iso_text_to_timestamp(F.col("_time_text")), epoch_seconds_to_timestamp(F.col("_time_seconds"))
+    )
+    return values.select(*keep, "payload", "_doc_ok", *[F.col(n) for n in _PICKERS], timestamp.alias("timestamp"))
+
+
 def parsed_messages(
     log: DataFrame, keep: list[str] | tuple[str, ...] = (), metrics_name: str | None = None
 ) -> DataFrame:
@@ -78,10 +100,8 @@ def parsed_messages(
     (``messages`` and ``valid_messages``); by default a unique name is used.
     """
     keep = list(keep)
-    staged = _with_members(_with_document(log, keep), keep, EVENT_FIELDS)
-    fields = [_PICKERS[n](F.col(f"_m_{n}"), F.col(f"_k_{n}")).alias(n) for n in EVENT_FIELDS]
-    parsed = staged.select(*keep, "payload", F.col("_doc").isNotNull().alias("_doc_ok"), *fields)
-    parsed = parsed.select("*", is_valid().alias("_valid"))
+    staged = _with_values(_with_members(_with_document(log, keep), keep, EVENT_FIELDS), keep)
+    parsed = staged.select(*keep, "payload", "_doc_ok", *EVENT_FIELDS, is_valid().alias("_valid"))
     name = metrics_name or f"log_parse_{uuid.uuid4().hex[:8]}"
     return parsed.observe(
         name, F.count(F.lit(1)).alias("messages"), F.count_if(F.col("_valid")).alias("valid_messages")
