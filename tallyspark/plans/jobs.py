@@ -12,6 +12,7 @@ production tables directly.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,14 +52,17 @@ def load_raw_set(stored_raw: DataFrame, path: str) -> None:
 def backfill_raw_table(log: DataFrame, raw_path: str, quarantine_path: str) -> None:
     """Validates landed log messages, quarantines the rejected ones and upserts the valid events.
 
-    The parsed log is checkpointed once (to the shared checkpoint folder), so the log is read
-    and parsed a single time although it feeds two outputs, and the lineage is cut before the
-    writes.
+    The parsed log is persisted (memory, spilling to disk) while both outputs are written, so
+    the log is read and parsed once; a lost executor's blocks are recomputed from the files.
     """
-    classified = _classified(log).checkpoint(eager=True)
-    rejected = classified.filter(~F.col("valid")).select(*messages.POSITION, "payload", "ingest_timestamp")
-    rejected.write.mode("append").parquet(quarantine_path)
-    upsert(classified.filter(F.col("valid")).select("user_id", "interaction_type", "item_id", "timestamp"), raw_path)
+    classified = _classified(log).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = classified.filter(~F.col("valid")).select(*messages.POSITION, "payload", "ingest_timestamp")
+        rejected.write.mode("append").parquet(quarantine_path)
+        valid = classified.filter(F.col("valid")).select("user_id", "interaction_type", "item_id", "timestamp")
+        upsert(valid, raw_path)
+    finally:
+        classified.unpersist()
 
 
 def _classified(log: DataFrame) -> DataFrame:

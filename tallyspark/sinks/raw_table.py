@@ -24,8 +24,13 @@ MAX_PRUNED_DATES = 5_000
 
 
 def write_raw_table(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Writes raw rows (with ``event_date``) as a date-partitioned Parquet table."""
-    raw.select(*RAW_COLUMNS).write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
+    """Writes raw rows (with ``event_date``) as a date-partitioned Parquet table.
+
+    Rows are rebalanced on the date before writing, so each date is written by few tasks (few,
+    large files) while adaptive execution splits a date that holds much of the data.
+    """
+    rows = raw.select(*RAW_COLUMNS).hint("rebalance", PARTITION_COLUMN)
+    rows.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_raw_table(spark, path: str) -> DataFrame:
