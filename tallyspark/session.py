@@ -16,22 +16,31 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have the configuration.
+        return None
+
+
+def _is_local(spark: SparkSession) -> bool:
+    master = spark.conf.get("spark.master", "") or ""
+    return master.startswith("local")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and working tables: ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach. Only a local-mode
     session without the setting gets a fresh local folder, which is then recorded in the session.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir() if sc.getCheckpointDir() else None
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or _context_checkpoint_dir(spark)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tallyspark-")
         spark.conf.set(CHECKPOINT_DIR_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
