@@ -126,3 +126,17 @@ def user_first_last_seen(events: DataFrame) -> DataFrame:
         F.max("ingest_timestamp").alias("last_ingest_time"),
         F.count(F.lit(1)).alias("interactions"),
     )
+
+
+def type_spellings(events: DataFrame) -> DataFrame:
+    """Per type spelling: its normalized form (trimmed, lower case), count and share of that form.
+
+    The share divides by the normalized form's total over the already aggregated rows, whose
+    number is the number of distinct spellings, not the number of events.
+    """
+    spelled = events.groupBy("interaction_type").agg(F.count(F.lit(1)).alias("interactions"))
+    normalized = F.lower(F.trim(F.col("interaction_type")))
+    per_form = Window.partitionBy("normalized_type")
+    return spelled.select(normalized.alias("normalized_type"), "interaction_type", "interactions").withColumn(
+        "share", F.col("interactions") / F.sum("interactions").over(per_form)
+    )

@@ -52,3 +52,30 @@ def repeated_messages(log: DataFrame) -> DataFrame:
         "payload", "deliveries", "first_ingest_time", "last_ingest_time", F.col("_valid").alias("valid")
     )
 
+
+
+def partition_coverage(log: DataFrame) -> DataFrame:
+    """Per topic and log partition: messages, offset range, missing and repeated offsets.
+
+    Offsets of a partition run without gaps from its first position, so a gap means messages
+    that never reached the landed log (the readers carry on past lost offsets by default).
+    """
+    grouped = log.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("offset").alias("_distinct"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.min("timestamp").alias("first_ingest_time"),
+        F.max("timestamp").alias("last_ingest_time"),
+    )
+    return grouped.select(
+        "topic",
+        "partition",
+        "messages",
+        "first_offset",
+        "last_offset",
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("_distinct")).alias("missing_offsets"),
+        (F.col("messages") - F.col("_distinct")).alias("repeated_offsets"),
+        "first_ingest_time",
+        "last_ingest_time",
+    )

@@ -203,6 +203,16 @@ def repeated_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_reports.repeated_messages(_log(spark, data_dir))
 
 
+def log_partition_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log partition: messages, offset range, missing and repeated offsets."""
+    return log_reports.partition_coverage(_log(spark, data_dir))
+
+
+def type_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact type spellings of valid events grouped under their trimmed lower-case form."""
+    return C.type_spellings(_events(spark, data_dir))
+
+
 def snapshot_drift_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored user snapshot against counts recomputed from the log."""
     stored = T.read_table(spark, data_dir, T.USER_SNAPSHOT)

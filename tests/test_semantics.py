@@ -158,3 +158,18 @@ def test_conform_aggregates_text_and_int(spark):
     big = spark.createDataFrame([(1, 2**40, 1.0)], "user_id bigint, total_interactions bigint, average_interactions double")
     with pytest.raises(Exception):
         snapshots.conform_aggregates(big, "user_id").collect()
+
+
+def test_type_spellings_group_variants(spark):
+    rows = [(t, utc(2025, 1, 1), 1, 1) for t in ["click", "click", "Click", " click", "view"]]
+    got = bag(counts.type_spellings(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == bag([("click", "click", 2, 0.5), ("click", "Click", 1, 0.25), ("click", " click", 1, 0.25), ("view", "view", 1, 1.0)])
+
+
+def test_partition_coverage_finds_gaps_and_repeats(spark):
+    from tallyspark.operators.log_reports import partition_coverage
+    from tests.helpers import make_log
+
+    log = make_log(spark, ["{}"] * 4).withColumn("offset", F.element_at(F.array(F.lit(0), F.lit(1), F.lit(1), F.lit(5)), (F.col("offset") + 1).cast("int")).cast("bigint"))
+    row = partition_coverage(log).first()
+    assert (row.messages, row.first_offset, row.last_offset, row.missing_offsets, row.repeated_offsets) == (4, 0, 5, 3, 1)
