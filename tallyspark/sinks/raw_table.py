@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,16 @@ def read_raw_table(spark, path: str) -> DataFrame:
     return spark.read.schema(RAW_TABLE).parquet(path).select(*RAW_COLUMNS)
 
 
+def _existing_rows(spark, path: str) -> DataFrame:
+    """The table's rows; a table whose folder was never written (created empty) has none."""
+    try:
+        return read_raw_table(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RAW_TABLE)
+
+
 def _touched_dates(new_rows: DataFrame) -> list[dt.date] | None:
     """Distinct dates of a batch, or None when there are too many to list as a filter."""
     dates = new_rows.select(PARTITION_COLUMN).distinct().limit(MAX_PRUNED_DATES + 1).collect()
@@ -57,7 +68,7 @@ def upsert_raw_events(events: DataFrame, path: str) -> None:
         dates = _touched_dates(new_rows)
         if dates == []:
             return
-        existing = read_raw_table(spark, path)
+        existing = _existing_rows(spark, path)
         if dates is not None:
             existing = existing.filter(F.col(PARTITION_COLUMN).isin(dates))
         fresh = new_rows.join(existing, on=[*RAW_KEY, PARTITION_COLUMN], how="left_anti")

@@ -33,6 +33,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", work)
+        .config("spark.sql.warehouse.dir", f"{work}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

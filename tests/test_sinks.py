@@ -101,3 +101,20 @@ def test_read_event_log_from_landed_files(spark, work_dir):
     log = read_event_log(spark, f"{work_dir}/landing")
     assert log.columns == ["value", "topic", "partition", "offset", "timestamp"]
     assert log.count() == 8
+
+
+def test_create_serving_tables_is_idempotent(spark, work_dir):
+    from tallyspark.sinks.catalog import create_serving_tables, table_location
+
+    create_serving_tables(spark, "serving_test", f"{work_dir}/tables")
+    spark.sql("INSERT INTO serving_test.user_aggregates VALUES ('11101', 3, 3.0, NULL)")
+    create_serving_tables(spark, "serving_test", f"{work_dir}/tables")
+    assert spark.table("serving_test.user_aggregates").count() == 1
+    assert spark.table("serving_test.interaction_data").columns == [
+        "user_id", "interaction_type", "item_id", "timestamp", "event_date"
+    ]
+    raw_path = table_location(spark, "serving_test.interaction_data")
+    upsert_raw_events(spark.createDataFrame(EIGHT, SCHEMA), raw_path)
+    spark.sql("REFRESH TABLE serving_test.interaction_data")
+    spark.sql("MSCK REPAIR TABLE serving_test.interaction_data")
+    assert spark.table("serving_test.interaction_data").count() == 6
