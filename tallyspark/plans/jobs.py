@@ -125,7 +125,7 @@ def event_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, "event_backfill")
     raw_path = _stage_raw(spark, data_dir, work)
-    log = read_log_files(spark, data_dir, f"{T.LOG}.parquet")
+    log = messages.spread_small_input(read_log_files(spark, data_dir, f"{T.LOG}.parquet"))
     backfill_raw_table(log, raw_path, f"{work}/quarantine")
     return read_raw_table(spark, raw_path)
 
@@ -135,7 +135,7 @@ def upsert_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, "upsert_raw_events")
     raw_path = _stage_raw(spark, data_dir, work)
-    upsert(messages.valid_events(T.interaction_log(spark, data_dir)), raw_path)
+    upsert(messages.valid_events(messages.spread_small_input(T.interaction_log(spark, data_dir))), raw_path)
     return read_raw_table(spark, raw_path).select("user_id", "interaction_type", "item_id", "timestamp")
 
 
@@ -144,7 +144,7 @@ def replace_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     path = f"{new_work_dir(spark, 'replace_snapshot')}/user_aggregates"
     T.read_table(spark, data_dir, T.USER_SNAPSHOT).write.parquet(path)
-    counts = user_interaction_counts(messages.valid_events(T.interaction_log(spark, data_dir)))
+    counts = user_interaction_counts(messages.valid_events(messages.spread_small_input(T.interaction_log(spark, data_dir))))
     replace(snapshots.conform_aggregates(counts, "user_id"), path)
     return spark.read.schema(snapshot_schema("user_id")).parquet(path)
 
@@ -162,7 +162,7 @@ def append_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         id_from_double(F.col("item_id")).alias("item_id"),
         "ingest_timestamp",
     ).write.parquet(path)
-    archive_sink.append_documents(archive_documents(T.interaction_log(spark, data_dir)), path)
+    archive_sink.append_documents(archive_documents(messages.spread_small_input(T.interaction_log(spark, data_dir))), path)
     return spark.read.parquet(path)
 
 

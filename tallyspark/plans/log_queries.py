@@ -16,7 +16,7 @@ from tallyspark.sources import tables as T
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return T.interaction_log(spark, data_dir)
+    return messages.spread_small_input(T.interaction_log(spark, data_dir))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
