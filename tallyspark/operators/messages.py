@@ -168,6 +168,15 @@ def mark_valid(log: DataFrame) -> DataFrame:
     return parsed.select(*POSITION, "payload", *EVENT_FIELDS, F.col("_valid").alias("valid"))
 
 
+def classify_messages(log: DataFrame) -> DataFrame:
+    """Every message with position, broker time (``ingest_timestamp``), payload text, the four
+    parsed fields and ``valid``: the single parse both outputs of a split are cut from."""
+    parsed = parsed_messages(log.withColumnRenamed("timestamp", "ingest_timestamp"), [*POSITION, "ingest_timestamp"])
+    return parsed.select(
+        *POSITION, "ingest_timestamp", "payload", *EVENT_FIELDS, F.col("_valid").alias("valid")
+    )
+
+
 def split_rejects(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two outputs of one parse: valid events and rejected messages.
 

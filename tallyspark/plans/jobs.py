@@ -55,7 +55,7 @@ def backfill_raw_table(log: DataFrame, raw_path: str, quarantine_path: str) -> N
     The parsed log is persisted (memory, spilling to disk) while both outputs are written, so
     the log is read and parsed once; a lost executor's blocks are recomputed from the files.
     """
-    classified = _classified(log).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = messages.classify_messages(log).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = classified.filter(~F.col("valid")).select(*messages.POSITION, "payload", "ingest_timestamp")
         rejected.write.mode("append").parquet(quarantine_path)
@@ -65,17 +65,6 @@ def backfill_raw_table(log: DataFrame, raw_path: str, quarantine_path: str) -> N
         classified.unpersist()
 
 
-def _classified(log: DataFrame) -> DataFrame:
-    """Every message with position, payload, broker time, parsed fields and ``valid``."""
-    parsed = messages.parsed_messages(
-        log.withColumnRenamed("timestamp", "ingest_timestamp"), [*messages.POSITION, "ingest_timestamp"]
-    )
-    return parsed.select(
-        *messages.POSITION, "ingest_timestamp", "payload", "user_id", "interaction_type", "item_id", "timestamp",
-        F.col("_valid").alias("valid"),
-    )
-
-
 def migrate_snapshot_table(snapshot: DataFrame, key: str, path: str) -> None:
     """Writes the text-keyed snapshot with integer ids and a ``conflicting`` flag."""
     snapshots.migrate_snapshot(snapshot, key).write.mode("errorifexists").parquet(path)

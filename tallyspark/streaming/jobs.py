@@ -1,9 +1,10 @@
 """The long-running streaming jobs over the interaction log.
 
-The deployed job parses the log once per query and keeps three outputs up to date: all-time
-per-user and per-item counts (complete output, the stored snapshot replaced every micro-batch)
-and the deduplicated raw event table (upserted every micro-batch). Rejected messages go to a
-quarantine table. The archive job appends every message, readable or not, as a document.
+The deployed job keeps three outputs up to date: all-time per-user and per-item counts
+(complete output, each snapshot table replaced every micro-batch) and the deduplicated raw
+event table (upserted every micro-batch); rejected messages go to a quarantine table. It runs
+as two queries, each reading and parsing the log once: one stateful count for both keys, and
+one stateless store of raw events and rejects. The archive job appends every message, readable or not, as a document.
 
 Late data: the counts have no watermark, so an event counts however late it arrives and no
 state expires. State holds one row per user or item; for many keys, run with the RocksDB
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyspark.operators.counts import count_by
-from tallyspark.operators.messages import parse_with_ingest_time, split_rejects
+from tallyspark.functions.events import scaled_average
+from tallyspark.operators.messages import POSITION, classify_messages, parse_with_ingest_time
 from tallyspark.sinks.raw_table import upsert_raw_events
 from tallyspark.sinks.snapshot import replace_snapshot
 
@@ -139,31 +140,85 @@ class FanoutTables:
         return f"{self.checkpoint_root.rstrip('/')}/{query}"
 
 
+# The two keys the deployed job keeps all-time counts for.
+COUNT_KEYS = ("user_id", "item_id")
+
+
+def counts_per_key(events: DataFrame, keys: tuple[str, ...] = COUNT_KEYS) -> DataFrame:
+    """All-time counts for several keys in one aggregation: ``key_kind``, ``key``, total.
+
+    Each event contributes one row per key, so one stateful query (one read and one parse of
+    the log) keeps the user counts and the item counts together. Partial aggregation collapses
+    the rows per key before the shuffle.
+    """
+    pairs = F.array(*[F.struct(F.lit(k).alias("key_kind"), F.col(k).alias("key")) for k in keys])
+    keyed = events.select(F.inline(pairs))
+    return keyed.groupBy("key_kind", "key").agg(F.count(F.lit(1)).alias("total_interactions"))
+
+
+def replace_key_snapshots(batch: DataFrame, paths: dict[str, str], divisor: float = 1) -> None:
+    """Replaces each key's snapshot table with its rows of a complete-mode count batch."""
+    batch.persist()
+    try:
+        for key, path in paths.items():
+            rows = batch.filter(F.col("key_kind") == key).select(
+                F.col("key").alias(key),
+                "total_interactions",
+                scaled_average(F.col("total_interactions"), divisor).alias("average_interactions"),
+            )
+            replace_snapshot(rows, path)
+    finally:
+        batch.unpersist()
+
+
+def store_classified_batch(batch: DataFrame, batch_id: int, raw_path: str, quarantine_path: str) -> None:
+    """Writes one micro-batch of classified messages: rejects to the quarantine, valid events
+    upserted into the raw table. Both writes are idempotent, so a replayed batch changes nothing:
+    the batch's quarantine folder is overwritten and the upsert skips keys already present."""
+    batch.persist()
+    try:
+        rejected = batch.filter(~F.col("valid")).select(*POSITION, "payload", "ingest_timestamp")
+        rejected.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch={batch_id}")
+        valid = batch.filter(F.col("valid")).select("user_id", "interaction_type", "item_id", "timestamp")
+        upsert_raw_events(valid, raw_path)
+    finally:
+        batch.unpersist()
+
+
 def start_interaction_fanout(
     log_stream: DataFrame,
     tables: FanoutTables,
     trigger: str | None = None,
     available_now: bool = False,
 ) -> list[StreamingQuery]:
-    """Starts the deployed job's four queries over one streaming log.
+    """Starts the deployed job over one streaming log, as two queries.
 
-    Valid messages feed the user counts, the item counts and the raw-table upsert; rejected
-    messages are appended, with payload and log position, to the quarantine. Each query has a
-    stable checkpoint under ``tables.checkpoint_root``.
+    ``interaction_counts`` keeps the all-time per-user and per-item counts in one stateful
+    aggregation and replaces both snapshot tables every micro-batch. ``interaction_store``
+    upserts the valid events into the raw table and quarantines the rejected messages with
+    payload and log position. Each query has a stable checkpoint under
+    ``tables.checkpoint_root``; each reads and parses the log once.
     """
-    valid, rejected = split_rejects(log_stream)
-    events = valid.select("user_id", "item_id", "interaction_type", "timestamp")
+    classified = classify_messages(log_stream)
+    events = classified.filter(F.col("valid")).select(*COUNT_KEYS)
+    snapshots = {"user_id": tables.user_snapshot, "item_id": tables.item_snapshot}
+    counts_writer = (
+        counts_per_key(events).writeStream.queryName("interaction_counts")
+        .outputMode("complete")
+        .option("checkpointLocation", tables.checkpoint("interaction_counts"))
+        .foreachBatch(lambda batch, _batch_id: replace_key_snapshots(batch, snapshots))
+    )
+    store_writer = (
+        classified.writeStream.queryName("interaction_store")
+        .outputMode("append")
+        .option("checkpointLocation", tables.checkpoint("interaction_store"))
+        .foreachBatch(
+            lambda batch, batch_id: store_classified_batch(batch, batch_id, tables.raw_table, tables.quarantine)
+        )
+    )
     return [
-        start_snapshot_query(
-            count_by(events, "user_id"), tables.user_snapshot, tables.checkpoint("user_counts"), "user_counts",
-            trigger, available_now,
-        ),
-        start_snapshot_query(
-            count_by(events, "item_id"), tables.item_snapshot, tables.checkpoint("item_counts"), "item_counts",
-            trigger, available_now,
-        ),
-        start_raw_upsert_query(events, tables.raw_table, tables.checkpoint("raw_upsert"), "raw_upsert", trigger, available_now),
-        start_append_query(rejected, tables.quarantine, tables.checkpoint("quarantine"), "quarantine", trigger, available_now),
+        _trigger(counts_writer, trigger, available_now).start(),
+        _trigger(store_writer, trigger, available_now).start(),
     ]
 
 

@@ -117,3 +117,21 @@ def test_archive_appends_every_message(spark, work_dir):
     docs = spark.read.parquet(f"{work_dir}/archive")
     assert docs.count() == 8
     assert docs.filter(F.col("user_id").isNull() & F.col("item_id").isNull()).count() == 2
+
+
+def test_store_batch_replay_changes_nothing(spark, work_dir):
+    from tallyspark.operators.messages import classify_messages
+    from tallyspark.sinks.raw_table import read_raw_table
+
+    raw, quarantine = f"{work_dir}/raw", f"{work_dir}/quarantine"
+    batch = classify_messages(make_log(spark, PAYLOADS))
+    for _ in range(2):
+        S.store_classified_batch(batch, 7, raw, quarantine)
+    assert read_raw_table(spark, raw).count() == 4
+    assert sorted(r.offset for r in spark.read.parquet(quarantine).collect()) == [4, 5, 6]
+
+
+def test_counts_per_key_keeps_keys_apart(spark):
+    events = messages.valid_events(make_log(spark, PAYLOADS))
+    got = bag(S.counts_per_key(events).collect())
+    assert got == bag([("user_id", 1, 2), ("user_id", 2, 2), ("user_id", 3, 1), ("item_id", 5, 3), ("item_id", 6, 1), ("item_id", 7, 1)])
