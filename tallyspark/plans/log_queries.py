@@ -213,6 +213,11 @@ def type_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.type_spellings(_events(spark, data_dir))
 
 
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-activity date and days since it: how many of that cohort's users were active."""
+    return C.retention_cohorts(_events(spark, data_dir))
+
+
 def snapshot_drift_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored user snapshot against counts recomputed from the log."""
     stored = T.read_table(spark, data_dir, T.USER_SNAPSHOT)

@@ -173,3 +173,9 @@ def test_partition_coverage_finds_gaps_and_repeats(spark):
     log = make_log(spark, ["{}"] * 4).withColumn("offset", F.element_at(F.array(F.lit(0), F.lit(1), F.lit(1), F.lit(5)), (F.col("offset") + 1).cast("int")).cast("bigint"))
     row = partition_coverage(log).first()
     assert (row.messages, row.first_offset, row.last_offset, row.missing_offsets, row.repeated_offsets) == (4, 0, 5, 3, 1)
+
+
+def test_retention_cohorts(events):
+    got = bag(counts.retention_cohorts(events).collect())
+    d = __import__("datetime").date
+    assert got == bag([(d(2025, 1, 18), 0, 1), (d(2025, 1, 1), 0, 1), (d(2025, 1, 1), 17, 1), (d(2025, 1, 19), 0, 1)])
