@@ -131,14 +131,16 @@ def user_first_last_seen(events: DataFrame) -> DataFrame:
 def type_spellings(events: DataFrame) -> DataFrame:
     """Per type spelling: its normalized form (trimmed, lower case), count and share of that form.
 
-    The share divides by the normalized form's total over the already aggregated rows, whose
-    number is the number of distinct spellings, not the number of events.
+    Both the per-spelling counts and the per-form totals are partial aggregates; the join pairs
+    each spelling with its form's single total row.
     """
-    spelled = events.groupBy("interaction_type").agg(F.count(F.lit(1)).alias("interactions"))
     normalized = F.lower(F.trim(F.col("interaction_type")))
-    per_form = Window.partitionBy("normalized_type")
-    return spelled.select(normalized.alias("normalized_type"), "interaction_type", "interactions").withColumn(
-        "share", F.col("interactions") / F.sum("interactions").over(per_form)
+    spelled = events.groupBy("interaction_type").agg(F.count(F.lit(1)).alias("interactions"))
+    spelled = spelled.select(normalized.alias("normalized_type"), "interaction_type", "interactions")
+    totals = spelled.groupBy("normalized_type").agg(F.sum("interactions").alias("_form_total"))
+    joined = spelled.join(totals, on="normalized_type", how="left")
+    return joined.select(
+        "normalized_type", "interaction_type", "interactions", (F.col("interactions") / F.col("_form_total")).alias("share")
     )
 
 
