@@ -21,9 +21,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.events import (
-    decode_payload as decode_value,
-)
+from tallyspark.functions.events import decode_payload as decode_value
 from tallyspark.functions.events import (
     epoch_seconds_to_timestamp,
     iso_text_to_timestamp,

@@ -135,3 +135,16 @@ def test_counts_per_key_keeps_keys_apart(spark):
     events = messages.valid_events(make_log(spark, PAYLOADS))
     got = bag(S.counts_per_key(events).collect())
     assert got == bag([("user_id", 1, 2), ("user_id", 2, 2), ("user_id", 3, 1), ("item_id", 5, 3), ("item_id", 6, 1), ("item_id", 7, 1)])
+
+
+def test_log_read_as_stream_equals_log_read_as_files(spark, work_dir):
+    from tallyspark.sources.log import ENVELOPE_COLUMNS, read_event_log
+
+    landing = f"{work_dir}/landing"
+    _land_in_parts(spark, landing, [[0, 1, 2], [3, 4], [5, 6, 7]])
+    stream = stream_log_files(spark, landing, max_files_per_trigger=1).select(*ENVELOPE_COLUMNS)
+    q = S.start_append_query(stream, f"{work_dir}/copy", f"{work_dir}/cp", "log_copy", available_now=True)
+    S.supervise(spark, [q])
+    streamed = bag(spark.read.parquet(f"{work_dir}/copy").select(*ENVELOPE_COLUMNS).collect())
+    assert streamed == bag(read_event_log(spark, landing).collect())
+    assert len(streamed) == 8
