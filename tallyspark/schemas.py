@@ -50,7 +50,7 @@ STORED_RAW = StructType(
 )
 
 
-# The raw event table: integer ids, millisecond times, partitioned by the UTC event date.
+# The raw event table: integer ids, millisecond times, partitioned by UTC event date and hour.
 RAW_TABLE = StructType(
     [
         StructField("user_id", LongType()),
@@ -58,6 +58,7 @@ RAW_TABLE = StructType(
         StructField("item_id", LongType()),
         StructField("timestamp", TimestampType()),
         StructField("event_date", DateType()),
+        StructField("event_hour", IntegerType()),
     ]
 )
 

@@ -1,6 +1,6 @@
 """Creating the serving tables in the session catalog.
 
-A namespace with three tables: the raw event table (partitioned by UTC event date) and the
+A namespace with three tables: the raw event table (partitioned by UTC event date and hour) and the
 per-user and per-item count snapshots. Creation is idempotent: existing tables and their rows
 are left as they are.
 """
@@ -28,8 +28,9 @@ def create_serving_tables(spark: SparkSession, namespace: str = DEFAULT_NAMESPAC
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {namespace}.{RAW_TABLE} (
-              user_id BIGINT, interaction_type STRING, item_id BIGINT, timestamp TIMESTAMP, event_date DATE)
-            USING parquet PARTITIONED BY (event_date){_location(location, RAW_TABLE)}"""
+              user_id BIGINT, interaction_type STRING, item_id BIGINT, timestamp TIMESTAMP, event_date DATE,
+              event_hour INT)
+            USING parquet PARTITIONED BY (event_date, event_hour){_location(location, RAW_TABLE)}"""
     )
     for table, key in ((USER_SNAPSHOT, "user_id"), (ITEM_SNAPSHOT, "item_id")):
         spark.sql(

@@ -1,37 +1,53 @@
-"""The raw event table as Parquet partitioned by UTC event date, kept as a set on its key.
+"""The raw event table as Parquet partitioned by UTC event date and hour, kept as a set on its key.
 
 Plain Parquet has no MERGE, but every column of the raw table is part of its key, so an upsert
 is an anti-join and an append: rows already present are skipped and only new keys are written,
-into the date partitions the new events touch. Replaying a batch therefore adds nothing. The
-existing table is read only in the touched dates (partition pruning), so the cost of a batch
-follows the batch, not the table. One writer at a time is assumed.
+into the partitions the new events fall in. Replaying a batch therefore adds nothing, and a
+retried or partly committed write converges on the same table.
+
+The table is partitioned by ``event_date`` and, under each date, by ``event_hour`` (0 to 23,
+UTC). A batch reads the existing table only in the (date, hour) partitions its events fall in:
+a micro-batch of fresh events reads about one hour of the table, and each late event adds only
+its own hour, not its whole day. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.events import MICROS_PER_DAY, MICROS_PER_HOUR
 from tallyspark.operators.raw_table import dedupe_events, with_event_date
 from tallyspark.schemas import RAW_KEY, RAW_TABLE
 
 PARTITION_COLUMN = "event_date"
+HOUR_COLUMN = "event_hour"
+PARTITION_COLUMNS = (PARTITION_COLUMN, HOUR_COLUMN)
 RAW_COLUMNS = (*RAW_KEY, PARTITION_COLUMN)
-# Above this many distinct dates in one batch the existing table is read without a date filter.
+# Up to this many touched dates the existing table is filtered on (date, hour) pairs; up to
+# MAX_PRUNED_DATES on dates alone; beyond that it is read without a partition filter.
+MAX_HOUR_FILTER_DATES = 500
 MAX_PRUNED_DATES = 5_000
 
 
+def event_hour(ts: Column) -> Column:
+    """The UTC hour of day (0 to 23) of a timestamp."""
+    return F.floor(F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY)) / MICROS_PER_HOUR).cast("int")
+
+
 def write_raw_table(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Writes raw rows (with ``event_date``) as a date-partitioned Parquet table.
+    """Writes raw rows (with ``event_date``) as a Parquet table partitioned by date and hour.
 
-    Rows are rebalanced on the date before writing, so each date is written by few tasks (few,
-    large files) while adaptive execution splits a date that holds much of the data.
+    Rows are rebalanced on the partition columns before writing, so each partition is written
+    by few tasks (few, large files) while adaptive execution splits a partition that holds much
+    of the data.
     """
-    rows = raw.select(*RAW_COLUMNS).hint("rebalance", PARTITION_COLUMN)
-    rows.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
+    rows = raw.select(*RAW_COLUMNS, event_hour(F.col("timestamp")).alias(HOUR_COLUMN))
+    rows = rows.hint("rebalance", *PARTITION_COLUMNS)
+    rows.write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def read_raw_table(spark, path: str) -> DataFrame:
@@ -40,21 +56,36 @@ def read_raw_table(spark, path: str) -> DataFrame:
 
 
 def _existing_rows(spark, path: str) -> DataFrame:
-    """The table's rows; a table whose folder was never written (created empty) has none."""
+    """The table's rows with ``event_hour``; a table never written (created empty) has none."""
     try:
-        return read_raw_table(spark, path)
+        return spark.read.schema(RAW_TABLE).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], RAW_TABLE)
 
 
-def _touched_dates(new_rows: DataFrame) -> list[dt.date] | None:
-    """Distinct dates of a batch, or None when there are too many to list as a filter."""
-    dates = new_rows.select(PARTITION_COLUMN).distinct().limit(MAX_PRUNED_DATES + 1).collect()
-    if len(dates) > MAX_PRUNED_DATES:
+def _touched_partitions(new_rows: DataFrame) -> dict | None:
+    """The hours a batch touches, by date; None when the batch spans too many dates to list."""
+    pairs = new_rows.select(*PARTITION_COLUMNS).distinct().limit(24 * MAX_PRUNED_DATES + 1).collect()
+    if len(pairs) > 24 * MAX_PRUNED_DATES:
         return None
-    return [r[0] for r in dates]
+    hours_by_date: dict = {}
+    for date, hour in pairs:
+        hours_by_date.setdefault(date, []).append(hour)
+    return None if len(hours_by_date) > MAX_PRUNED_DATES else hours_by_date
+
+
+def _partition_filter(hours_by_date: dict) -> Column:
+    """``(date = d AND hour IN (...)) OR ...`` for a few dates, else ``date IN (...)``; partition
+    pruning applies either at the scan."""
+    dates = sorted(hours_by_date)
+    if len(dates) > MAX_HOUR_FILTER_DATES:
+        return F.col(PARTITION_COLUMN).isin(dates)
+    per_date = [
+        (F.col(PARTITION_COLUMN) == F.lit(d)) & F.col(HOUR_COLUMN).isin(sorted(hours_by_date[d])) for d in dates
+    ]
+    return reduce(lambda a, b: a | b, per_date)
 
 
 def upsert_raw_events(events: DataFrame, path: str) -> None:
@@ -63,15 +94,16 @@ def upsert_raw_events(events: DataFrame, path: str) -> None:
     ``events`` carries user_id, interaction_type, item_id and the full-precision event time.
     """
     spark = events.sparkSession
-    new_rows = with_event_date(dedupe_events(events)).persist()
+    new_rows = with_event_date(dedupe_events(events))
+    new_rows = new_rows.withColumn(HOUR_COLUMN, event_hour(F.col("timestamp"))).persist()
     try:
-        dates = _touched_dates(new_rows)
-        if dates == []:
+        touched = _touched_partitions(new_rows)
+        if touched == {}:
             return
         existing = _existing_rows(spark, path)
-        if dates is not None:
-            existing = existing.filter(F.col(PARTITION_COLUMN).isin(dates))
-        fresh = new_rows.join(existing, on=[*RAW_KEY, PARTITION_COLUMN], how="left_anti")
-        write_raw_table(fresh, path, mode="append")
+        if touched is not None:
+            existing = existing.filter(_partition_filter(touched))
+        fresh = new_rows.join(existing, on=[*RAW_KEY, *PARTITION_COLUMNS], how="left_anti")
+        write_raw_table(fresh.select(*RAW_COLUMNS), path, mode="append")
     finally:
         new_rows.unpersist()

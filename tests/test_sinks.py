@@ -111,7 +111,7 @@ def test_create_serving_tables_is_idempotent(spark, work_dir):
     create_serving_tables(spark, "serving_test", f"{work_dir}/tables")
     assert spark.table("serving_test.user_aggregates").count() == 1
     assert spark.table("serving_test.interaction_data").columns == [
-        "user_id", "interaction_type", "item_id", "timestamp", "event_date"
+        "user_id", "interaction_type", "item_id", "timestamp", "event_date", "event_hour"
     ]
     raw_path = table_location(spark, "serving_test.interaction_data")
     upsert_raw_events(spark.createDataFrame(EIGHT, SCHEMA), raw_path)
