@@ -1,14 +1,16 @@
-"""The raw event table as Parquet partitioned by UTC event date and hour, kept as a set on its key.
+"""The raw event table as Parquet partitioned by UTC event date, kept as a set on its key.
 
 Plain Parquet has no MERGE, but every column of the raw table is part of its key, so an upsert
 is an anti-join and an append: rows already present are skipped and only new keys are written,
-into the partitions the new events fall in. Replaying a batch therefore adds nothing, and a
-retried or partly committed write converges on the same table.
-
-The table is partitioned by ``event_date`` and, under each date, by ``event_hour`` (0 to 23,
-UTC). A batch reads the existing table only in the (date, hour) partitions its events fall in:
-a micro-batch of fresh events reads about one hour of the table, and each late event adds only
-its own hour, not its whole day. One writer at a time is assumed.
+into the dates the new events fall in. Replaying a batch therefore adds nothing, and a retried
+or partly committed write converges on the same table.
+
+Files are written sorted by event time within each date, so each Parquet row group covers a
+narrow time range. An upsert reads the existing table only in the dates its events fall in
+(partition pruning) and, within them, only the row groups overlapping the hours its events fall
+in (row-group statistics on ``timestamp``): a micro-batch of fresh events reads about one hour
+of the table, and a late event adds only its own hour, not its whole day. One writer at a time
+is assumed.
 """
 
 from __future__ import annotations
@@ -19,35 +21,28 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.events import MICROS_PER_DAY, MICROS_PER_HOUR
+from tallyspark.functions.events import MICROS_PER_HOUR
 from tallyspark.operators.raw_table import dedupe_events, with_event_date
 from tallyspark.schemas import RAW_KEY, RAW_TABLE
 
 PARTITION_COLUMN = "event_date"
-HOUR_COLUMN = "event_hour"
-PARTITION_COLUMNS = (PARTITION_COLUMN, HOUR_COLUMN)
 RAW_COLUMNS = (*RAW_KEY, PARTITION_COLUMN)
-# Up to this many touched dates the existing table is filtered on (date, hour) pairs; up to
-# MAX_PRUNED_DATES on dates alone; beyond that it is read without a partition filter.
+# Up to this many touched dates the existing table is filtered on the touched hours as well;
+# up to MAX_PRUNED_DATES on dates alone; beyond that it is read without a filter.
 MAX_HOUR_FILTER_DATES = 500
 MAX_PRUNED_DATES = 5_000
 
 
-def event_hour(ts: Column) -> Column:
-    """The UTC hour of day (0 to 23) of a timestamp."""
-    return F.floor(F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY)) / MICROS_PER_HOUR).cast("int")
-
-
 def write_raw_table(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Writes raw rows (with ``event_date``) as a Parquet table partitioned by date and hour.
+    """Writes raw rows (with ``event_date``) as a date-partitioned Parquet table.
 
-    Rows are rebalanced on the partition columns before writing, so each partition is written
-    by few tasks (few, large files) while adaptive execution splits a partition that holds much
-    of the data.
+    Rows are rebalanced on the date (few, large files per date; adaptive execution splits a
+    busy date) and sorted by event time within each task, which keeps row-group time ranges
+    narrow for the upsert's reads.
     """
-    rows = raw.select(*RAW_COLUMNS, event_hour(F.col("timestamp")).alias(HOUR_COLUMN))
-    rows = rows.hint("rebalance", *PARTITION_COLUMNS)
-    rows.write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(path)
+    rows = raw.select(*RAW_COLUMNS).hint("rebalance", PARTITION_COLUMN)
+    rows = rows.sortWithinPartitions(PARTITION_COLUMN, "timestamp")
+    rows.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_raw_table(spark, path: str) -> DataFrame:
@@ -56,36 +51,56 @@ def read_raw_table(spark, path: str) -> DataFrame:
 
 
 def _existing_rows(spark, path: str) -> DataFrame:
-    """The table's rows with ``event_hour``; a table never written (created empty) has none."""
+    """The table's rows; a table whose folder was never written (created empty) has none."""
     try:
-        return spark.read.schema(RAW_TABLE).parquet(path)
+        return read_raw_table(spark, path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], RAW_TABLE)
 
 
-def _touched_partitions(new_rows: DataFrame) -> dict | None:
-    """The hours a batch touches, by date; None when the batch spans too many dates to list."""
-    pairs = new_rows.select(*PARTITION_COLUMNS).distinct().limit(24 * MAX_PRUNED_DATES + 1).collect()
-    if len(pairs) > 24 * MAX_PRUNED_DATES:
-        return None
+def _touched_hours(new_rows: DataFrame) -> dict | None:
+    """The UTC hours (hours since the epoch) a batch touches, by date; None when the batch
+    spans too many dates to list."""
+    hour = F.floor(F.unix_micros(F.col("timestamp")) / MICROS_PER_HOUR)
+    pairs = new_rows.select(PARTITION_COLUMN, hour.alias("h")).distinct().limit(24 * MAX_PRUNED_DATES + 1).collect()
     hours_by_date: dict = {}
-    for date, hour in pairs:
-        hours_by_date.setdefault(date, []).append(hour)
+    for date, h in pairs:
+        hours_by_date.setdefault(date, []).append(int(h))
     return None if len(hours_by_date) > MAX_PRUNED_DATES else hours_by_date
 
 
-def _partition_filter(hours_by_date: dict) -> Column:
-    """``(date = d AND hour IN (...)) OR ...`` for a few dates, else ``date IN (...)``; partition
-    pruning applies either at the scan."""
+def _hour_ranges(hours: list[int]) -> list[tuple[int, int]]:
+    """Consecutive hours merged into half-open [first, last + 1) ranges."""
+    ranges: list[list[int]] = []
+    for h in sorted(hours):
+        if ranges and ranges[-1][1] == h:
+            ranges[-1][1] = h + 1
+        else:
+            ranges.append([h, h + 1])
+    return [(a, b) for a, b in ranges]
+
+
+def _existing_filter(hours_by_date: dict) -> Column:
+    """Dates for partition pruning and, for dates touched in only some hours, time ranges for
+    row-group skipping (a date touched in every hour is read whole anyway)."""
     dates = sorted(hours_by_date)
-    if len(dates) > MAX_HOUR_FILTER_DATES:
-        return F.col(PARTITION_COLUMN).isin(dates)
-    per_date = [
-        (F.col(PARTITION_COLUMN) == F.lit(d)) & F.col(HOUR_COLUMN).isin(sorted(hours_by_date[d])) for d in dates
-    ]
-    return reduce(lambda a, b: a | b, per_date)
+    on_dates = F.col(PARTITION_COLUMN).isin(dates)
+    partial = [d for d in dates if len(set(hours_by_date[d])) < 24]
+    if not partial or len(dates) > MAX_HOUR_FILTER_DATES:
+        return on_dates
+    ts = F.col("timestamp")
+
+    def at(hour: int) -> Column:
+        return F.timestamp_micros(F.lit(hour * MICROS_PER_HOUR))
+
+    ranges = [r for d in partial for r in _hour_ranges(hours_by_date[d])]
+    in_hours = reduce(lambda x, y: x | y, [(ts >= at(a)) & (ts < at(b)) for a, b in ranges])
+    whole = [d for d in dates if d not in set(partial)]
+    if whole:
+        in_hours = F.col(PARTITION_COLUMN).isin(whole) | in_hours
+    return on_dates & in_hours
 
 
 def upsert_raw_events(events: DataFrame, path: str) -> None:
@@ -94,16 +109,15 @@ def upsert_raw_events(events: DataFrame, path: str) -> None:
     ``events`` carries user_id, interaction_type, item_id and the full-precision event time.
     """
     spark = events.sparkSession
-    new_rows = with_event_date(dedupe_events(events))
-    new_rows = new_rows.withColumn(HOUR_COLUMN, event_hour(F.col("timestamp"))).persist()
+    new_rows = with_event_date(dedupe_events(events)).persist()
     try:
-        touched = _touched_partitions(new_rows)
+        touched = _touched_hours(new_rows)
         if touched == {}:
             return
         existing = _existing_rows(spark, path)
         if touched is not None:
-            existing = existing.filter(_partition_filter(touched))
-        fresh = new_rows.join(existing, on=[*RAW_KEY, *PARTITION_COLUMNS], how="left_anti")
-        write_raw_table(fresh.select(*RAW_COLUMNS), path, mode="append")
+            existing = existing.filter(_existing_filter(touched))
+        fresh = new_rows.join(existing, on=[*RAW_KEY, PARTITION_COLUMN], how="left_anti")
+        write_raw_table(fresh, path, mode="append")
     finally:
         new_rows.unpersist()

@@ -111,10 +111,27 @@ def test_create_serving_tables_is_idempotent(spark, work_dir):
     create_serving_tables(spark, "serving_test", f"{work_dir}/tables")
     assert spark.table("serving_test.user_aggregates").count() == 1
     assert spark.table("serving_test.interaction_data").columns == [
-        "user_id", "interaction_type", "item_id", "timestamp", "event_date", "event_hour"
+        "user_id", "interaction_type", "item_id", "timestamp", "event_date"
     ]
     raw_path = table_location(spark, "serving_test.interaction_data")
     upsert_raw_events(spark.createDataFrame(EIGHT, SCHEMA), raw_path)
     spark.sql("REFRESH TABLE serving_test.interaction_data")
     spark.sql("MSCK REPAIR TABLE serving_test.interaction_data")
     assert spark.table("serving_test.interaction_data").count() == 6
+
+
+def test_upsert_with_late_events_reads_hours_and_keeps_set(spark, work_dir):
+    import datetime as dt
+
+    from tallyspark.sinks.raw_table import _hour_ranges
+
+    assert _hour_ranges([5, 3, 4, 9]) == [(3, 6), (9, 10)]
+    path = f"{work_dir}/raw"
+    _empty_raw(spark, path)
+    base = dt.datetime(2025, 1, 18, 10, 0)
+    first = [(1, "view", 1, base + dt.timedelta(hours=h)) for h in range(0, 30, 3)]
+    upsert_raw_events(spark.createDataFrame(first, "user_id bigint, interaction_type string, item_id bigint, timestamp timestamp"), path)
+    again = first[2:4] + [(2, "view", 1, base + dt.timedelta(hours=7, minutes=5)), (1, "view", 1, base - dt.timedelta(days=9))]
+    upsert_raw_events(spark.createDataFrame(again, "user_id bigint, interaction_type string, item_id bigint, timestamp timestamp"), path)
+    table = read_raw_table(spark, path)
+    assert table.count() == 12 and table.select(*raw_table.RAW_KEY).distinct().count() == 12
