@@ -1,37 +1,45 @@
 """Approximate answers with bounded error, for counts too large to compute exactly.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose aggregation buffer
-has a fixed size per group, so memory does not grow with the number of distinct values.
-Quantiles use the Greenwald-Khanna sketch behind ``percentile_approx``.
+Distinct counts use the HyperLogLog sketches of Apache DataSketches (``hll_sketch_agg``). A
+sketch starts as a compact list of hashes and turns into a fixed array of registers only once
+a group has many distinct values, so the many small groups of a long tail stay small and exact
+while large groups cost at most 2^lgK registers. The sketches are mergeable
+(``hll_union_agg``), so per-day or per-batch sketches can be combined later. Quantiles use the
+Greenwald-Khanna sketch behind ``percentile_approx``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.events import utc_date
 
-# Relative standard error of the distinct-count sketches. Within 5% per item needs about 1%
-# standard error; within 2% per day needs about 0.5%.
-ITEM_USERS_RSD = 0.01
-DAILY_USERS_RSD = 0.005
+# Sketch sizes, as log2 of the register count. Relative standard error is about 1.04 / 2^(lgK/2):
+# 0.8% at 14 (estimates within 5% per item), 0.4% at 16 (within 2% per day).
+ITEM_USERS_LG_K = 14
+DAILY_USERS_LG_K = 16
 # Rank accuracy of the quantile sketch: a rank error of at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Heavy-hitter threshold as a fraction of all events.
 HEAVY_HITTER_FRACTION = 0.01
 
 
-def approx_distinct_users_per_item(events: DataFrame, rsd: float = ITEM_USERS_RSD) -> DataFrame:
+def distinct_estimate(column: str, lg_k: int) -> Column:
+    """Estimated number of distinct values of ``column`` in a group (a DataSketches HLL)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
+def approx_distinct_users_per_item(events: DataFrame, lg_k: int = ITEM_USERS_LG_K) -> DataFrame:
     """Per item: estimated distinct users (at least 1 for any item with an event)."""
-    estimate = F.approx_count_distinct("user_id", rsd)
+    estimate = distinct_estimate("user_id", lg_k)
     return events.groupBy("item_id").agg(F.greatest(estimate, F.lit(1)).alias("approx_distinct_users"))
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = DAILY_USERS_RSD) -> DataFrame:
+def approx_daily_active_users(events: DataFrame, lg_k: int = DAILY_USERS_LG_K) -> DataFrame:
     """Per UTC event date: estimated distinct active users."""
     return events.groupBy(utc_date(F.col("timestamp")).alias("event_date")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_users")
+        distinct_estimate("user_id", lg_k).alias("approx_users")
     )
 
 

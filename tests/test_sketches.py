@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.functions.events import utc_date
 from tallyspark.operators import counts, messages, sketches
 from tallyspark.sources import tables as T
+from tests.conftest import data_root
 
 
 def _events(spark, data_dir):
     return messages.valid_events(T.interaction_log(spark, data_dir))
 
 
-def test_distinct_users_per_item_within_5_percent(spark, mid_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_distinct_users_per_item_within_5_percent(spark, folder):
+    mid_dir = str(data_root() / folder)
     events = _events(spark, mid_dir)
     exact = {r.item_id: r.distinct_users for r in counts.distinct_users_per_item(events).collect()}
     approx = {r.item_id: r.approx_distinct_users for r in sketches.approx_distinct_users_per_item(events).collect()}
@@ -24,7 +28,9 @@ def test_distinct_users_per_item_within_5_percent(spark, mid_dir):
         assert approx[item] >= 1 and abs(approx[item] - n) <= 0.05 * n
 
 
-def test_daily_active_users_within_2_percent(spark, mid_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_daily_active_users_within_2_percent(spark, folder):
+    mid_dir = str(data_root() / folder)
     events = _events(spark, mid_dir)
     exact = {
         r.d: r.n for r in events.groupBy(utc_date(F.col("timestamp")).alias("d")).agg(F.count_distinct("user_id").alias("n")).collect()
@@ -35,7 +41,9 @@ def test_daily_active_users_within_2_percent(spark, mid_dir):
         assert abs(approx[day] - n) <= 0.02 * n
 
 
-def test_quantiles_within_rank_error(spark, mid_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_quantiles_within_rank_error(spark, folder):
+    mid_dir = str(data_root() / folder)
     totals = counts.user_interaction_counts(_events(spark, mid_dir))
     values = sorted(r.total_interactions for r in totals.collect())
     n = len(values)
@@ -51,7 +59,9 @@ def test_quantiles_of_nothing(spark, mid_dir):
     assert tuple(sketches.approx_total_quantiles(totals).first()) == (None, None, None)
 
 
-def test_heavy_hitters(spark, mid_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_heavy_hitters(spark, folder):
+    mid_dir = str(data_root() / folder)
     item_counts = counts.item_interaction_counts(_events(spark, mid_dir))
     exact = {r.item_id: r.total_interactions for r in item_counts.collect()}
     total = sum(exact.values())
