@@ -79,11 +79,13 @@ def start_append_query(
     name: str,
     trigger: str | None = None,
     available_now: bool = False,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Appends rows to a Parquet table; the file sink's log makes each batch land once."""
+    """Appends rows to a file table (Parquet, or ``fmt`` such as json); the file sink's log
+    makes each batch land exactly once."""
     writer = (
         rows.writeStream.queryName(name)
-        .format("parquet")
+        .format(fmt)
         .outputMode("append")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint)
@@ -227,10 +229,15 @@ def start_interaction_archive(
     archive_path: str,
     checkpoint: str,
     trigger: str | None = ARCHIVE_TRIGGER,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Starts the archive job: every message, readable or not, appended with its broker time."""
+    """Starts the archive job: every message, readable or not, appended with its broker time.
+
+    ``archive_path`` is required; ``fmt`` chooses the document format (``json`` writes one JSON
+    document per line).
+    """
     docs = parse_with_ingest_time(log_stream)
-    return start_append_query(docs, archive_path, checkpoint, "interaction_archive", trigger)
+    return start_append_query(docs, archive_path, checkpoint, "interaction_archive", trigger, fmt=fmt)
 
 
 def hourly_item_counts(events: DataFrame) -> DataFrame:
