@@ -151,15 +151,13 @@ def test_log_read_as_stream_equals_log_read_as_files(spark, work_dir):
 
 
 def test_archive_as_json_documents(spark, work_dir):
-    from tallyspark.schemas import EVENT
-
     landing = f"{work_dir}/landing"
     _land_in_parts(spark, landing, [range(8)])
     q = S.start_interaction_archive(
         stream_log_files(spark, landing), f"{work_dir}/archive", f"{work_dir}/cp", trigger="1 second", fmt="json"
     )
     S.drain(spark, [q])
-    schema = EVENT.add("ingest_timestamp", "timestamp")
+    schema = "interaction_type string, timestamp timestamp, user_id bigint, item_id bigint, ingest_timestamp timestamp"
     docs = spark.read.schema(schema).json(f"{work_dir}/archive")
     assert docs.count() == 8
     assert bag(docs.select("user_id").collect()) == bag(messages.parse_events(make_log(spark, PAYLOADS)).select("user_id").collect())
