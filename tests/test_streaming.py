@@ -161,3 +161,35 @@ def test_archive_as_json_documents(spark, work_dir):
     docs = spark.read.schema(schema).json(f"{work_dir}/archive")
     assert docs.count() == 8
     assert bag(docs.select("user_id").collect()) == bag(messages.parse_events(make_log(spark, PAYLOADS)).select("user_id").collect())
+
+
+def _fanout_tables(work_dir):
+    return S.FanoutTables(
+        user_snapshot=f"{work_dir}/users", item_snapshot=f"{work_dir}/items", raw_table=f"{work_dir}/raw",
+        quarantine=f"{work_dir}/quarantine", checkpoint_root=f"{work_dir}/cp",
+    )
+
+
+def test_fanout_resumes_after_a_stop(spark, work_dir):
+    from tallyspark.sinks.raw_table import read_raw_table, write_raw_table
+    from tallyspark.operators import raw_table
+
+    landing = f"{work_dir}/landing"
+    tables = _fanout_tables(work_dir)
+    write_raw_table(raw_table.with_event_date(raw_table.dedupe_events(spark.createDataFrame([], "user_id bigint, interaction_type string, item_id bigint, timestamp timestamp"))), tables.raw_table)
+    _land_in_parts(spark, landing, [[0, 1, 2, 4]])
+    S.supervise(spark, S.start_interaction_fanout(stream_log_files(spark, landing), tables, available_now=True))
+    _land_in_parts(spark, landing, [[3, 5, 6, 7]])
+    S.supervise(spark, S.start_interaction_fanout(stream_log_files(spark, landing), tables, available_now=True))
+    assert bag(spark.read.parquet(tables.user_snapshot).collect()) == _batch_counts(spark)
+    assert read_raw_table(spark, tables.raw_table).count() == 4
+    assert sorted(r.offset for r in spark.read.parquet(tables.quarantine).collect()) == [4, 5, 6]
+
+
+def test_archive_resumes_after_a_stop(spark, work_dir):
+    landing, archive = f"{work_dir}/landing", f"{work_dir}/archive"
+    _land_in_parts(spark, landing, [[0, 1, 2]])
+    S.drain(spark, [S.start_interaction_archive(stream_log_files(spark, landing), archive, f"{work_dir}/cp", trigger="1 second")])
+    _land_in_parts(spark, landing, [[3, 4, 5, 6, 7]])
+    S.drain(spark, [S.start_interaction_archive(stream_log_files(spark, landing), archive, f"{work_dir}/cp", trigger="1 second")])
+    assert spark.read.parquet(archive).count() == 8
