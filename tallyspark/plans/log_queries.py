@@ -199,8 +199,9 @@ def delivery_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payloads delivered more than once."""
-    return log_reports.repeated_messages(_log(spark, data_dir))
+    """Payloads delivered more than once (read unspread: hashing needs no parallel parse)."""
+    use_utc(spark)
+    return log_reports.repeated_messages(T.interaction_log(spark, data_dir))
 
 
 def log_partition_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
