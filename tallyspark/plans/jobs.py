@@ -53,16 +53,27 @@ def backfill_raw_table(log: DataFrame, raw_path: str, quarantine_path: str) -> N
     """Validates landed log messages, quarantines the rejected ones and upserts the valid events.
 
     The parsed log is persisted (memory, spilling to disk) while both outputs are written, so
-    the log is read and parsed once; a lost executor's blocks are recomputed from the files.
+    the log is read and parsed once; only rejected messages keep their payload text in it, which
+    keeps the persisted rows small. A lost executor's blocks are recomputed from the files.
     """
-    classified = messages.classify_messages(log).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = messages.classify_messages(log)
+    slim = classified.select(
+        *messages.POSITION,
+        "ingest_timestamp",
+        F.when(~F.col("valid"), F.col("payload")).alias("payload"),
+        "user_id",
+        "interaction_type",
+        "item_id",
+        "timestamp",
+        "valid",
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejected = classified.filter(~F.col("valid")).select(*messages.POSITION, "payload", "ingest_timestamp")
+        rejected = slim.filter(~F.col("valid")).select(*messages.POSITION, "payload", "ingest_timestamp")
         rejected.write.mode("append").parquet(quarantine_path)
-        valid = classified.filter(F.col("valid")).select("user_id", "interaction_type", "item_id", "timestamp")
+        valid = slim.filter(F.col("valid")).select("user_id", "interaction_type", "item_id", "timestamp")
         upsert(valid, raw_path)
     finally:
-        classified.unpersist()
+        slim.unpersist()
 
 
 def migrate_snapshot_table(snapshot: DataFrame, key: str, path: str) -> None:
