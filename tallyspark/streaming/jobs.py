@@ -177,14 +177,15 @@ def store_classified_batch(batch: DataFrame, batch_id: int, raw_path: str, quara
     """Writes one micro-batch of classified messages: rejects to the quarantine, valid events
     upserted into the raw table. Both writes are idempotent, so a replayed batch changes nothing:
     the batch's quarantine folder is overwritten and the upsert skips keys already present."""
-    batch.persist()
+    # Only rejected messages keep their payload text in the persisted batch.
+    slim = batch.withColumn("payload", F.when(~F.col("valid"), F.col("payload"))).persist()
     try:
-        rejected = batch.filter(~F.col("valid")).select(*POSITION, "payload", "ingest_timestamp")
+        rejected = slim.filter(~F.col("valid")).select(*POSITION, "payload", "ingest_timestamp")
         rejected.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch={batch_id}")
-        valid = batch.filter(F.col("valid")).select("user_id", "interaction_type", "item_id", "timestamp")
+        valid = slim.filter(F.col("valid")).select("user_id", "interaction_type", "item_id", "timestamp")
         upsert_raw_events(valid, raw_path)
     finally:
-        batch.unpersist()
+        slim.unpersist()
 
 
 def start_interaction_fanout(
