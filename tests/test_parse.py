@@ -131,3 +131,16 @@ def test_decode_payload_keeps_bytes_and_replaces_invalid(spark):
     payloads = ['{"a": "ü"}', b"\xff\xfeab", None, ""]
     rows = messages.decode_payload(make_log(spark, payloads)).collect()
     assert [r.payload for r in rows] == ['{"a": "ü"}', "��ab", None, ""]
+
+
+def test_single_expression_parse_agrees_with_staged_parse(spark):
+    from pyspark.sql import functions as F
+
+    from tallyspark.functions.events import decode_payload as decode_value
+    from tallyspark.functions.events import parse_event
+
+    log = make_log(spark, [p for p, _ in CASES])
+    one = log.select("offset", parse_event(decode_value(F.col("value"))).alias("e")).orderBy("offset").collect()
+    for row, (_, expected) in zip(one, CASES):
+        got = (None, None, None, None) if row.e is None else tuple(row.e)
+        assert got == expected
