@@ -34,3 +34,28 @@ def publish_events(
     else:
         messages.write.mode("append").parquet(destination)
     return int(delivered.get["messages"])
+
+
+def publish_event_stream(
+    events: DataFrame,
+    destination: str,
+    checkpoint: str,
+    topic: str = DEFAULT_TOPIC,
+    bootstrap_servers: str | None = None,
+    trigger: str | None = None,
+):
+    """Publishes a stream of events as log messages; returns the running query.
+
+    With ``bootstrap_servers`` the messages go to Kafka; otherwise they land as envelope Parquet
+    files under ``destination``. The checkpoint makes each event published once across restarts
+    (the file sink's log; Kafka delivery is at least once). The query's progress reports the
+    number of rows written per micro-batch.
+    """
+    writer = to_messages(events, topic).writeStream.option("checkpointLocation", checkpoint)
+    if bootstrap_servers:
+        writer = writer.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    else:
+        writer = writer.format("parquet").option("path", destination)
+    if trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()

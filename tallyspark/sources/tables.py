@@ -39,9 +39,10 @@ def raw_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW)
 
 
-def scan_event_archive(spark: SparkSession, location: str) -> DataFrame:
-    """Every archived document, unchanged (a file-backed archive at ``location``)."""
-    return spark.read.schema(ARCHIVE).parquet(location)
+def scan_event_archive(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+    """Every archived document, unchanged (a file-backed archive at ``location``, Parquet or
+    JSON documents)."""
+    return spark.read.schema(ARCHIVE).format(fmt).load(location)
 
 
 def scan_snapshot(spark: SparkSession, location: str, key: str) -> DataFrame:

@@ -135,3 +135,21 @@ def test_upsert_with_late_events_reads_hours_and_keeps_set(spark, work_dir):
     upsert_raw_events(spark.createDataFrame(again, "user_id bigint, interaction_type string, item_id bigint, timestamp timestamp"), path)
     table = read_raw_table(spark, path)
     assert table.count() == 12 and table.select(*raw_table.RAW_KEY).distinct().count() == 12
+
+
+def test_publish_event_stream_lands_every_event_once(spark, work_dir):
+    from tallyspark.sinks.log import publish_event_stream
+    from tallyspark.sources.log import stream_log_files
+    from tallyspark.operators import messages
+
+    events = spark.createDataFrame(EIGHT, SCHEMA)
+    publish_events(events, f"{work_dir}/first_log")
+    stream = messages.valid_events(stream_log_files(spark, f"{work_dir}/first_log"))
+    q = publish_event_stream(stream.select(*SCHEMA_COLUMNS), f"{work_dir}/second_log", f"{work_dir}/cp", trigger="1 second")
+    q.processAllAvailable()
+    q.stop()
+    back = messages.parse_events(read_event_log(spark, f"{work_dir}/second_log"))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(EIGHT)
+
+
+SCHEMA_COLUMNS = ["interaction_type", "timestamp", "user_id", "item_id"]
