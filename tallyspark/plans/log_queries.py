@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import counts as C
-from tallyspark.operators import log_reports, messages, raw_table, sketches, snapshots
+from tallyspark.operators import log_reports, messages, raw_table, sessions, sketches, snapshots
 from tallyspark.session import use_utc
 from tallyspark.sources import tables as T
 
@@ -219,6 +219,11 @@ def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.retention_cohorts(_events(spark, data_dir))
 
 
+def user_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user session (30 minutes of event-time inactivity ends one): start, end, events."""
+    return sessions.user_sessions(_events(spark, data_dir))
+
+
 def snapshot_drift_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored user snapshot against counts recomputed from the log."""
     stored = T.read_table(spark, data_dir, T.USER_SNAPSHOT)
