@@ -8,13 +8,25 @@ and flags such keys instead of merging them silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.events import scaled_average
 from tallyspark.functions.ids import id_from_text, id_to_text
 
 
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+
+
+def _checked_int(total: Column) -> Column:
+    """A count as INT; a count outside the INT range fails the job, whatever the session's
+    ANSI setting, rather than wrapping or turning null."""
+    in_range = total.between(INT_MIN, INT_MAX) | total.isNull()
+    return F.when(in_range, total.cast("int")).otherwise(
+        F.raise_error(F.concat(F.lit("count does not fit the INT column: "), total.cast("string")))
+    )
+
+
 def conform_aggregates(counts: DataFrame, key: str = "user_id", as_of=None) -> DataFrame:
     """Fits per-key counts to the serving table: text key, INT count, average, snapshot time.
 
@@ -23,7 +35,7 @@ def conform_aggregates(counts: DataFrame, key: str = "user_id", as_of=None) -> D
     ts = F.lit(as_of).cast("timestamp") if as_of is not None else F.lit(None).cast("timestamp")
     return counts.select(
         id_to_text(F.col(key)).alias(key),
-        F.col("total_interactions").cast("int").alias("total_interactions"),
+        _checked_int(F.col("total_interactions")).alias("total_interactions"),
         F.col("average_interactions").cast("double").alias("average_interactions"),
         ts.alias("timestamp"),
     )

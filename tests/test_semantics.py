@@ -179,3 +179,13 @@ def test_retention_cohorts(events):
     got = bag(counts.retention_cohorts(events).collect())
     d = __import__("datetime").date
     assert got == bag([(d(2025, 1, 18), 0, 1), (d(2025, 1, 1), 0, 1), (d(2025, 1, 1), 17, 1), (d(2025, 1, 19), 0, 1)])
+
+
+def test_conform_aggregates_fails_on_overflow_without_ansi(spark):
+    c = spark.createDataFrame([(1, 2**40, 1.0)], "user_id bigint, total_interactions bigint, average_interactions double")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="INT"):
+            snapshots.conform_aggregates(c, "user_id").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
