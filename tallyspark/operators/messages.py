@@ -183,9 +183,9 @@ def split_rejects(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``ingest_timestamp``. Persist or checkpoint ``log`` first when both outputs are consumed, so
     the log is read once.
     """
-    classified = parsed_messages(log.withColumnRenamed("timestamp", "ingest_timestamp"), [*POSITION, "ingest_timestamp"])
-    valid = classified.filter(F.col("_valid")).select(*EVENT_FIELDS, *POSITION, "ingest_timestamp")
-    rejected = classified.filter(~F.col("_valid")).select(*POSITION, "payload", "ingest_timestamp")
+    classified = classify_messages(log)
+    valid = classified.filter(F.col("valid")).select(*EVENT_FIELDS, *POSITION, "ingest_timestamp")
+    rejected = classified.filter(~F.col("valid")).select(*POSITION, "payload", "ingest_timestamp")
     return valid, rejected
 
 

@@ -94,11 +94,9 @@ def dump_and_purge_archive(spark: SparkSession, archive_path: str, dump_path: st
 
 def archive_documents(log: DataFrame) -> DataFrame:
     """Archive documents for log messages: a new ``_id`` and the parse with broker time."""
-    parsed = messages.parsed_messages(
-        log.withColumnRenamed("timestamp", "ingest_timestamp"), [*messages.POSITION, "ingest_timestamp"]
-    )
+    classified = messages.classify_messages(log)
     doc_id = archive_sink.document_id(F.col("ingest_timestamp"), F.col("topic"), F.col("partition"), F.col("offset"))
-    return parsed.select(
+    return classified.select(
         doc_id.alias("_id"), "interaction_type", "timestamp", "user_id", "item_id", "ingest_timestamp"
     )
 
