@@ -107,7 +107,8 @@ def purchase_conversion_by_item(events: DataFrame) -> DataFrame:
         F.count_if(t == "click").alias("clicks"),
         F.count_if(t == "purchase").alias("purchases"),
     )
-    return counts.withColumn("conversion", F.try_divide(F.col("purchases").cast("double"), F.col("views").cast("double")))
+    conversion = F.try_divide(F.col("purchases").cast("double"), F.col("views").cast("double"))
+    return counts.withColumn("conversion", conversion)
 
 
 def distinct_users_per_item(events: DataFrame) -> DataFrame:
@@ -139,9 +140,8 @@ def type_spellings(events: DataFrame) -> DataFrame:
     spelled = spelled.select(normalized.alias("normalized_type"), "interaction_type", "interactions")
     totals = spelled.groupBy("normalized_type").agg(F.sum("interactions").alias("_form_total"))
     joined = spelled.join(totals, on="normalized_type", how="left")
-    return joined.select(
-        "normalized_type", "interaction_type", "interactions", (F.col("interactions") / F.col("_form_total")).alias("share")
-    )
+    share = F.col("interactions") / F.col("_form_total")
+    return joined.select("normalized_type", "interaction_type", "interactions", share.alias("share"))
 
 
 def retention_cohorts(events: DataFrame) -> DataFrame:

@@ -142,7 +142,8 @@ def replace_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     path = f"{new_work_dir(spark, 'replace_snapshot')}/user_aggregates"
     T.read_table(spark, data_dir, T.USER_SNAPSHOT).write.parquet(path)
-    counts = user_interaction_counts(messages.valid_events(messages.spread_small_input(T.interaction_log(spark, data_dir))))
+    log = messages.spread_small_input(T.interaction_log(spark, data_dir))
+    counts = user_interaction_counts(messages.valid_events(log))
     replace(snapshots.conform_aggregates(counts, "user_id"), path)
     return spark.read.schema(snapshot_schema("user_id")).parquet(path)
 
@@ -160,7 +161,8 @@ def append_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         id_from_double(F.col("item_id")).alias("item_id"),
         "ingest_timestamp",
     ).write.parquet(path)
-    archive_sink.append_documents(archive_documents(messages.spread_small_input(T.interaction_log(spark, data_dir))), path)
+    log = messages.spread_small_input(T.interaction_log(spark, data_dir))
+    archive_sink.append_documents(archive_documents(log), path)
     return spark.read.parquet(path)
 
 
