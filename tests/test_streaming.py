@@ -193,3 +193,10 @@ def test_archive_resumes_after_a_stop(spark, work_dir):
     _land_in_parts(spark, landing, [[3, 4, 5, 6, 7]])
     S.drain(spark, [S.start_interaction_archive(stream_log_files(spark, landing), archive, f"{work_dir}/cp", trigger="1 second")])
     assert spark.read.parquet(archive).count() == 8
+
+
+def test_count_stream_over_an_empty_landing_returns_no_rows(spark, work_dir):
+    landing = f"{work_dir}/landing"
+    spark.createDataFrame([], "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int").write.parquet(landing)
+    out = run_count_stream(spark, landing, "user_id", f"{work_dir}/work")
+    assert out.count() == 0 and out.columns == ["user_id", "total_interactions", "average_interactions"]
