@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.events import scaled_average, utc_date
+from tallyspark.functions.events import scaled_average, utc_date, utc_hour_start
 
 
 def count_by(events: DataFrame, key: str, divisor: float = 1) -> DataFrame:
@@ -157,3 +157,10 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     return joined.groupBy("cohort_date", F.datediff("day", "cohort_date").alias("days_since_first")).agg(
         F.count(F.lit(1)).alias("active_users")
     )
+
+
+def hourly_interaction_counts(events: DataFrame) -> DataFrame:
+    """Per UTC event-time hour and exact type: interactions and distinct users (a time series)."""
+    return events.groupBy(utc_hour_start(F.col("timestamp")).alias("event_hour"), "interaction_type").agg(
+        F.count(F.lit(1)).alias("interactions"), F.count_distinct("user_id").alias("distinct_users")
+    )

@@ -133,6 +133,11 @@ def daily_interaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.daily_interaction_counts(_events(spark, data_dir))
 
 
+def hourly_interaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event hour and type: interactions and distinct users."""
+    return C.hourly_interaction_counts(_events(spark, data_dir))
+
+
 def purchase_conversion_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: views, clicks, purchases and purchases per view."""
     return C.purchase_conversion_by_item(_events(spark, data_dir))
