@@ -29,18 +29,31 @@ def _is_local(spark: SparkSession) -> bool:
     return master.startswith("local")
 
 
+# Local folders chosen for local-mode sessions that name no shared folder, by session.
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and working tables: ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach. Only a local-mode
-    session without the setting gets a fresh local folder, which is then recorded in the session.
+    session without the setting gets a fresh local folder, which becomes its checkpoint folder.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or _context_checkpoint_dir(spark)
+    root = (
+        spark.conf.get(CHECKPOINT_DIR_CONF, None)
+        or _LOCAL_ROOTS.get(id(spark))
+        or _context_checkpoint_dir(spark)
+    )
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tallyspark-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, root)
+        _LOCAL_ROOTS[id(spark)] = root
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            # Without a local SparkContext (Spark Connect) the folder is only remembered here.
+            pass
     return root.rstrip("/")
 
 
