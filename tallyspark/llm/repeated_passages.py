@@ -7,9 +7,11 @@ most significant first, and a group with a single document needs no further digi
 1. The first digit of a window is its lowest-hashed stretch of ``STRETCH`` units, which windows next
    to each other mostly share, so one entry stands for about ``width / 3`` windows. Entries are
    dealt into buckets by this digit and sorted within.
-2. The second digit is all the text that an entry's windows cover. Where every entry of a group
-   agrees, the windows are repeated in all its documents, and the smallest id keeps them.
-3. Only where entries differ, at the edges of repeated passages, the whole windows are compared.
+2. The second digit is all the text that an entry's windows cover. Entries that agree in it share all
+   their windows; the smallest id keeps them, the others lose them.
+3. Where the remaining entries differ, at the edges of repeated passages, a window that two documents share must
+   agree on at least half of its remaining text on one side of the stretch. Entries for which that
+   holds are left, and their windows are compared whole.
 
 Equal entries of one batch are reduced to the smallest document before they are dealt out, so a
 passage found everywhere adds one entry per batch. Digits are hashes: 64 bits for the first and
@@ -29,12 +31,12 @@ from pyspark.sql import functions as F
 from tallyspark.llm import texts
 from tallyspark.llm.tables import kept, read
 
-STRETCH = 16
+STRETCH = 12
 #: Text bytes per bucket of entries, about; there are never fewer than ``LEAST_BUCKETS``.
 BUCKET_BYTES, LEAST_BUCKETS = 1 << 24, 256
 
 _ENTRIES = (
-    "bucket int, digits array<long>, covers array<int>, docs array<long>, places array<long>,"
+    "bucket int, digits array<long>, covers array<long>, docs array<long>, places array<long>,"
     " found_docs array<long>, found_places array<long>"
 )
 #: A place packs where the first of an entry's windows starts, and how many follow it.
@@ -75,8 +77,15 @@ def _entries(symbols: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.n
     new = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
     first = valid[new]
     more = np.diff(np.append(new, len(valid))) - 1
-    covers = spans.hash(first, first + more + width)
-    return digits[chosen[new]], covers, owner[first], first - offsets[owner[first]], more
+    at = chosen[new]
+    text = owner[first]
+    half = stretches // 2
+    before = spans.hash(np.maximum(at - half, offsets[text]), at)
+    after = spans.hash(at + STRETCH, np.minimum(at + STRETCH + half, offsets[text + 1]))
+    # From the left: 32 bits for all the text the windows cover, 16 each for the text on either side.
+    covers = spans.hash(first, first + more + width) >> np.uint64(32) << np.uint64(32)
+    covers |= before >> np.uint64(48) << np.uint64(16) | after >> np.uint64(48)
+    return digits[at], covers, text, first - offsets[owner[first]], more
 
 
 def _deal(buckets: int, width: int, by_word: bool) -> Callable:
@@ -87,25 +96,25 @@ def _deal(buckets: int, width: int, by_word: bool) -> Callable:
             for block in texts.blocks(batch.column("text")):
                 digits, covers, owner, first, more = _entries(*_units(block, by_word), width)
                 parts.append(
-                    (digits.astype(np.uint64), covers.astype(np.uint32), ids[block.first + owner], first << _COUNT_BITS | more)
+                    (digits.astype(np.uint64), covers.astype(np.uint64), ids[block.first + owner], first << _COUNT_BITS | more)
                 )
             if not parts:
                 continue
             digits, covers, docs, places = (np.concatenate(p) for p in zip(*parts))
             bucket = (digits >> np.uint64(32)) % np.uint64(buckets)
-            order = np.lexsort((docs, covers, digits, bucket))
+            order = np.lexsort((docs, covers >> np.uint64(32), digits, bucket))
             bucket, digits, covers, docs, places = (x[order] for x in (bucket, digits, covers, docs, places))
             if not len(digits):
                 continue
             new = np.ones(len(digits), bool)
-            new[1:] = (digits[1:] != digits[:-1]) | (covers[1:] != covers[:-1])
+            new[1:] = (digits[1:] != digits[:-1]) | (covers[1:] ^ covers[:-1] >= np.uint64(1 << 32))
             smallest = docs[new][np.cumsum(new) - 1]
             later = docs > smallest
             keys = np.unique(bucket)
             columns = [pa.array(keys.astype(np.int32))]
             for values, chosen in (
                 (digits.view(np.int64), ~later),
-                (covers.view(np.int32), ~later),
+                (covers.view(np.int64), ~later),
                 (docs, ~later),
                 (places, ~later),
                 (docs, later),
@@ -118,19 +127,32 @@ def _deal(buckets: int, width: int, by_word: bool) -> Callable:
     return run
 
 
+def _in_several(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether more than one document has the entry's key."""
+    order = np.lexsort((docs, keys))
+    keys, docs = keys[order], docs[order]
+    edges = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)]), len(keys))
+    several = docs[edges[:-1]] < docs[edges[1:] - 1]
+    out = np.empty(len(keys), bool)
+    out[order] = np.repeat(several, np.diff(edges))
+    return out
+
+
 def _sort_bucket(table: pa.Table) -> pa.Table:
     """Places found to repeat an earlier document (``digit`` null), and those still to compare."""
     flat = lambda name: table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     digits, covers, docs, places = (flat(c) for c in ("digits", "covers", "docs", "places"))
-    order = np.argsort(digits, kind="stable")
+    order = np.lexsort((docs, covers >> 32, digits))
     digits, covers, docs, places = digits[order], covers[order], docs[order], places[order]
-    edges = np.append(np.flatnonzero(np.append(True, digits[1:] != digits[:-1])[: len(digits)]), len(digits))
-    sizes = np.diff(edges)
-    spread = lambda ufunc, values: np.repeat(texts.per_text(ufunc, values, edges, 0), sizes)
-    smallest = spread(np.minimum, docs)
-    shared = smallest < spread(np.maximum, docs)
-    alike = spread(np.minimum, covers) == spread(np.maximum, covers)
-    done, rest = shared & alike & (docs > smallest), shared & ~alike
+    new_group = np.append(True, digits[1:] != digits[:-1])[: len(digits)]
+    new = new_group | np.append(True, covers[1:] >> 32 != covers[:-1] >> 32)[: len(digits)]
+    done = docs > docs[new][np.cumsum(new) - 1]
+    # Of equal entries the smallest document stands for all; it may share windows with other entries.
+    rest = ~done
+    group = np.cumsum(new_group)[rest] << 16
+    rest[rest] = _in_several(group | covers[rest] >> 16 & 0xFFFF, docs[rest]) | _in_several(
+        group | covers[rest] & 0xFFFF, docs[rest]
+    )
     found_docs, found_places = flat("found_docs"), flat("found_places")
     return pa.table(
         {
@@ -168,6 +190,9 @@ def _windows(width: int, by_word: bool) -> Callable:
     return run
 
 
+_NAMED = "doc_id IS NOT NULL AND text IS NOT NULL"
+
+
 def repeated_places(docs: DataFrame, width: int = 50, by_word: bool = False) -> DataFrame:
     """For each document with repeated windows (``doc_id``), its ``places``.
 
@@ -175,7 +200,7 @@ def repeated_places(docs: DataFrame, width: int = 50, by_word: bool = False) ->
     it also start in a document with a smaller id. Rows without an id or text take no part; rows that
     repeat an id must repeat its text.
     """
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    docs = docs.select("doc_id", "text").where(_NAMED)
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
     entries = docs.mapInArrow(_deal(buckets, width, by_word), _ENTRIES)
@@ -183,9 +208,8 @@ def repeated_places(docs: DataFrame, width: int = 50, by_word: bool = False) ->
         entries.groupBy("bucket").applyInArrow(_sort_bucket, "doc_id long, place long, open boolean"), "places"
     )
     unsure = places.where("open").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    windows = kept(
-        docs.join(unsure, "doc_id").mapInArrow(_windows(width, by_word), "window long, doc_id long, start long"),
-        "windows",
+    windows = docs.join(unsure, "doc_id").mapInArrow(
+        _windows(width, by_word), "window long, doc_id long, start long"
     )
     shared = (
         windows.groupBy("window")
@@ -252,7 +276,10 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_removed`` bytes in ``n_spans`` runs go; ``kept_sha256`` is the digest of the other bytes.
     """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return docs.join(repeated_places(docs), "doc_id", "left").mapInArrow(
+    # The same filter as in ``repeated_places``, so that one shuffle of the texts serves both joins.
+    named = docs.where(_NAMED).join(repeated_places(docs), "doc_id", "left")
+    rest = docs.where(f"NOT ({_NAMED})").withColumn("places", F.lit(None).cast("array<long>"))
+    return named.unionByName(rest).mapInArrow(
         _digests(50), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
 
