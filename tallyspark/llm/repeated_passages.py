@@ -203,9 +203,11 @@ def repeated_places(docs: DataFrame, width: int = 50, by_word: bool = False) ->
     docs = docs.select("doc_id", "text").where(_NAMED)
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
-    entries = docs.mapInArrow(_deal(buckets, width, by_word), _ENTRIES)
     places = kept(
-        entries.groupBy("bucket").applyInArrow(_sort_bucket, "doc_id long, place long, open boolean"), "places"
+        docs.mapInArrow(_deal(buckets, width, by_word), _ENTRIES)
+        .groupBy("bucket")
+        .applyInArrow(_sort_bucket, "doc_id long, place long, open boolean"),
+        "places",
     )
     unsure = places.where("open").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     windows = docs.join(unsure, "doc_id").mapInArrow(

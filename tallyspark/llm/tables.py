@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,24 @@ def kept(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage: later steps don't compute ``df`` again, and a lost executor loses nothing.
     """
-    path = new_work_dir(df.sparkSession, name)
+    spark, schema = df.sparkSession, df.schema
+    path = new_work_dir(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    del df
+    free_shuffles(spark)
+    return spark.read.schema(schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps now.
+
+    Spark deletes them when its driver happens to collect the objects that name them, which may be
+    long after several times the input has piled up on the executors' disks.
+    """
+    gc.collect()
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is not None:
+        jvm.System.gc()
 
 
 def held_out(key: str, folds: int, fold: int):
