@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import texts
-from tallyspark.llm.tables import kept, read
+from tallyspark.llm.tables import free_shuffles, kept, read
 
 STRETCH = 12
 #: Text bytes per bucket of entries, about; there are never fewer than ``LEAST_BUCKETS``.
@@ -209,6 +209,7 @@ def repeated_places(docs: DataFrame, width: int = 50, by_word: bool = False) ->
         .applyInArrow(_sort_bucket, "doc_id long, place long, open boolean"),
         "places",
     )
+    free_shuffles(docs.sparkSession)
     unsure = places.where("open").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     windows = docs.join(unsure, "doc_id").mapInArrow(
         _windows(width, by_word), "window long, doc_id long, start long"

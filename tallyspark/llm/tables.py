@@ -21,12 +21,10 @@ def kept(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage: later steps don't compute ``df`` again, and a lost executor loses nothing.
     """
-    spark, schema = df.sparkSession, df.schema
-    path = new_work_dir(spark, name)
+    free_shuffles(df.sparkSession)
+    path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    del df
-    free_shuffles(spark)
-    return spark.read.schema(schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def free_shuffles(spark: SparkSession) -> None:
