@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,13 @@ def free_shuffles(spark: SparkSession) -> None:
     Spark deletes them when its driver happens to collect the objects that name them, which may be
     long after several times the input has piled up on the executors' disks.
     """
-    gc.collect()
     jvm = getattr(spark, "_jvm", None)
-    if jvm is not None:
+    if jvm is None:
+        return
+    for _ in range(2):  # Python's side of an object lets go of it first, Spark's side after that
+        gc.collect()
         jvm.System.gc()
+        time.sleep(0.1)
 
 
 def held_out(key: str, folds: int, fold: int):
