@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import texts
@@ -163,10 +163,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, matches: int, percent: int) ->
         F.col("node").alias(name), F.struct("n", "signature", "shingles").alias(f"set_{name}")
     )
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    agreeing = F.size(F.array_intersect("set_a.signature", "set_b.signature"))
-    common = F.size(F.array_intersect("set_a.shingles", "set_b.shingles"))
-    union = F.col("set_a.n") + F.col("set_b.n") - common
-    return both.where(agreeing >= matches).where(common * 100 >= union * percent).select("a", "b")
+    return both.where(_similar(F.col("set_a"), F.col("set_b"), matches, percent)).select("a", "b")
+
+
+def _similar(a: Column, b: Column, matches: int, percent: int) -> Column:
+    """Whether two signatures agree often enough, and then whether the full sets are similar."""
+    common = F.size(F.array_intersect(a["shingles"], b["shingles"]))
+    return (F.size(F.array_intersect(a["signature"], b["signature"])) >= matches) & (
+        common * 100 >= (a["n"] + b["n"] - common) * percent
+    )
 
 
 def _links(postings: DataFrame, sets: DataFrame, matches: int, percent: int) -> DataFrame:
@@ -202,23 +207,22 @@ def _links(postings: DataFrame, sets: DataFrame, matches: int, percent: int) ->
     live = open_lists.join(alone, "node", "left").withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0)))
     room = lambda common, n, other: common * (100 + percent) >= (n + other) * percent
     least = live.groupBy("value").agg(F.min("n").alias("least"))
-    live = kept(
-        live.join(least, "value").where(room(F.col("common"), F.col("n"), F.greatest("least", F.col("common")))),
-        "live-postings",
-    )
+    live = live.join(least, "value").where(room(F.col("common"), F.col("n"), F.greatest("least", F.col("common"))))
+    values = live.groupBy("node").agg(F.collect_set("value").alias("values"))
+    whole = values.join(sets, "node").select("node", F.struct("n", "values", "signature", "shingles").alias("set"))
+    live = kept(live.select("value", "node", "component", "n", "common").join(whole, "node"), "live-postings")
     a, b = live.alias("a"), live.alias("b")
-    rest = (
-        a.join(
-            b,
-            (F.col("a.value") == F.col("b.value"))
-            & (F.col("a.node") < F.col("b.node"))
-            & (F.col("a.component") != F.col("b.component"))
-            & room(F.least("a.common", "b.common"), F.col("a.n"), F.col("b.n")),
-        )
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-        .distinct()
-    )
-    return first.unionByName(kept(_confirmed(rest, sets, matches, percent), "rest-links"))
+    # Two classes meet in the first list they share; the join returns confirmed links only.
+    rest = a.join(
+        b,
+        (F.col("a.value") == F.col("b.value"))
+        & (F.col("a.node") < F.col("b.node"))
+        & (F.col("a.component") != F.col("b.component"))
+        & room(F.least("a.common", "b.common"), F.col("a.n"), F.col("b.n"))
+        & (F.array_min(F.array_intersect("a.set.values", "b.set.values")) == F.col("a.value"))
+        & _similar(F.col("a.set"), F.col("b.set"), matches, percent),
+    ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    return first.unionByName(kept(rest, "rest-links"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
