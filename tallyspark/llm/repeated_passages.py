@@ -39,7 +39,8 @@ _ENTRIES = (
     "bucket int, digits array<long>, covers array<long>, docs array<long>, places array<long>,"
     " found_docs array<long>, found_places array<long>"
 )
-#: A place packs where the first of an entry's windows starts, and how many follow it.
+#: A place packs where the first of an entry's windows starts, and how many follow it. In between,
+#: until entries are sorted, it also has the distance to the entry's stretch.
 _COUNT_BITS = 12
 
 
@@ -56,7 +57,7 @@ def _entries(symbols: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.n
     stretches = width - STRETCH + 1
     n = len(symbols) - width + 1
     if n <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     spans = texts.Spans(symbols)
     at = np.arange(len(symbols) - STRETCH + 1)
     digits = spans.hash(at, at + STRETCH)
@@ -71,7 +72,7 @@ def _entries(symbols: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.n
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     valid = np.flatnonzero(owner[:n] == owner[width - 1 :])
     if not len(valid):
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     low = (lowest[valid] & mask).astype(np.int64)
     chosen = valid + ((low - valid) & int(mask))
     new = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
@@ -85,7 +86,8 @@ def _entries(symbols: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.n
     # From the left: 32 bits for all the text the windows cover, 16 each for the text on either side.
     covers = spans.hash(first, first + more + width) >> np.uint64(32) << np.uint64(32)
     covers |= before >> np.uint64(48) << np.uint64(16) | after >> np.uint64(48)
-    return digits[at], covers, text, first - offsets[owner[first]], more
+    place = (first - offsets[text] << _COUNT_BITS | at - first) << _COUNT_BITS | more
+    return digits[at], covers, text, place
 
 
 def _deal(buckets: int, width: int, by_word: bool) -> Callable:
@@ -94,9 +96,9 @@ def _deal(buckets: int, width: int, by_word: bool) -> Callable:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             parts = []
             for block in texts.blocks(batch.column("text")):
-                digits, covers, owner, first, more = _entries(*_units(block, by_word), width)
+                digits, covers, owner, place = _entries(*_units(block, by_word), width)
                 parts.append(
-                    (digits.astype(np.uint64), covers.astype(np.uint64), ids[block.first + owner], first << _COUNT_BITS | more)
+                    (digits.astype(np.uint64), covers.astype(np.uint64), ids[block.first + owner], place)
                 )
             if not parts:
                 continue
@@ -138,7 +140,7 @@ def _in_several(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sort_bucket(table: pa.Table) -> pa.Table:
+def _sort_bucket(table: pa.Table, half: int) -> pa.Table:
     """Places found to repeat an earlier document (``digit`` null), and those still to compare."""
     flat = lambda name: table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     digits, covers, docs, places = (flat(c) for c in ("digits", "covers", "docs", "places"))
@@ -148,21 +150,31 @@ def _sort_bucket(table: pa.Table) -> pa.Table:
     new = new_group | np.append(True, covers[1:] >> 32 != covers[:-1] >> 32)[: len(digits)]
     done = docs > docs[new][np.cumsum(new) - 1]
     # Of equal entries the smallest document stands for all; it may share windows with other entries.
-    rest = ~done
+    rest = np.flatnonzero(~done)
     group = np.cumsum(new_group)[rest] << 16
-    rest[rest] = _in_several(group | covers[rest] >> 16 & 0xFFFF, docs[rest]) | _in_several(
-        group | covers[rest] & 0xFFFF, docs[rest]
-    )
-    found_docs, found_places = flat("found_docs"), flat("found_places")
+    before = _in_several(group | covers[rest] >> 16 & 0xFFFF, docs[rest])
+    after = _in_several(group | covers[rest] & 0xFFFF, docs[rest])
+    rest, before, after = (x[before | after] for x in (rest, before, after))
+    # Windows with less than half of their other text on the shared side can't be shared.
+    first, to_stretch, more = _unpack(places[rest])
+    start = np.where(before, first, np.maximum(first, first + to_stretch - half))
+    end = np.where(after, first + more, np.minimum(first + more, first + to_stretch - half))
+    rest, start, end = (x[start <= end] for x in (rest, start, end))
+    first, _, more = _unpack(np.concatenate([flat("found_places"), places[done]]))
     return pa.table(
         {
-            "doc_id": pa.array(np.concatenate([found_docs, docs[done], docs[rest]])),
-            "place": pa.array(np.concatenate([found_places, places[done], places[rest]])),
-            "open": pa.array(np.arange(len(found_docs) + done.sum() + rest.sum()) >= len(found_docs) + done.sum()),
+            "doc_id": np.concatenate([flat("found_docs"), docs[done], docs[rest]]),
+            "place": np.concatenate([first << _COUNT_BITS | more, start << _COUNT_BITS | end - start]),
+            "open": np.arange(len(first) + len(rest)) >= len(first),
         }
     )
 
 
+def _unpack(places: np.ndarray) -> tuple[np.ndarray, ...]:
+    mask = (1 << _COUNT_BITS) - 1
+    return places >> 2 * _COUNT_BITS, places >> _COUNT_BITS & mask, places & mask
+
+
 def _windows(width: int, by_word: bool) -> Callable:
     """Every window of the open places: its hash, document and start."""
 
@@ -203,10 +215,11 @@ def repeated_places(docs: DataFrame, width: int = 50, by_word: bool = False) ->
     docs = docs.select("doc_id", "text").where(_NAMED)
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
+    half = (width - STRETCH + 1) // 2
     places = kept(
         docs.mapInArrow(_deal(buckets, width, by_word), _ENTRIES)
         .groupBy("bucket")
-        .applyInArrow(_sort_bucket, "doc_id long, place long, open boolean"),
+        .applyInArrow(lambda table: _sort_bucket(table, half), "doc_id long, place long, open boolean"),
         "places",
     )
     free_shuffles(docs.sparkSession)
@@ -214,12 +227,8 @@ def repeated_places(docs: DataFrame, width: int = 50, by_word: bool = False) ->
     windows = docs.join(unsure, "doc_id").mapInArrow(
         _windows(width, by_word), "window long, doc_id long, start long"
     )
-    shared = (
-        windows.groupBy("window")
-        .agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
-        .where("smallest < largest")
-    )
-    late = windows.join(shared, "window").where("doc_id > smallest")
+    smallest = windows.groupBy("window").agg(F.min("doc_id").alias("smallest"))
+    late = windows.join(smallest, "window").where("doc_id > smallest")
     return (
         places.where("NOT open")
         .select("doc_id", "place")
