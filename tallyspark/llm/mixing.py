@@ -77,10 +77,17 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> DataF
     plan = {}
     for row, size, target in zip(totals, sizes, wanted):
         whole = int(target // size) if size else 0
-        plan[row["source"]] = [size, target, whole, 0, target - whole * size]
+        plan[row["source"]] = (size, target, whole)
+    found = budget_thresholds(sized, {name: target - whole * size for name, (size, target, whole) in plan.items()})
+    return spark.createDataFrame([(name, *p, found[name]) for name, p in plan.items()], _PLAN)
+
+
+def budget_thresholds(sized: DataFrame, budgets: dict[str | None, float]) -> dict[str | None, int]:
+    """For each source the ``key`` below which its rows' sizes add up to its budget, nearly."""
+    plan = {name: [0, float(budget)] for name, budget in budgets.items()}
     for shift in range(BITS - DIGIT, -1, -DIGIT):
         _refine(sized, plan, shift)
-    return spark.createDataFrame([(name, *p[:4]) for name, p in plan.items()], _PLAN)
+    return {name: base for name, (base, _) in plan.items()}
 
 
 def _refine(sized: DataFrame, plan: dict, shift: int) -> None:
@@ -88,7 +95,7 @@ def _refine(sized: DataFrame, plan: dict, shift: int) -> None:
     if not plan:
         return
     state = sized.sparkSession.createDataFrame(
-        [(name, p[3], float(p[4])) for name, p in plan.items()], "plan_source string, base long, budget double"
+        [(name, *p) for name, p in plan.items()], "plan_source string, base long, budget double"
     )
     inside = sized.join(F.broadcast(state), F.col("source").eqNullSafe(F.col("plan_source"))).where(
         (F.col("key") >= F.col("base")) & (F.col("key") < F.col("base") + (1 << (shift + DIGIT)))
@@ -108,11 +115,11 @@ def _refine(sized: DataFrame, plan: dict, shift: int) -> None:
     for name, p in plan.items():
         if name in found:
             bucket, after, size = found[name]
-            p[3], p[4] = bucket << shift, p[4] - (after - size)
-            if shift == 0 and after - size + p[4] > after - size / 2:
-                p[3] += 1  # taking the last document comes nearer than leaving it
-        elif p[4] > 0:
-            p[3], p[4] = p[3] + (1 << (shift + DIGIT)), 0.0
+            p[0], p[1] = bucket << shift, p[1] - (after - size)
+            if shift == 0 and p[1] > size / 2:
+                p[0] += 1  # taking the last document comes nearer than leaving it
+        elif p[1] > 0:
+            p[0], p[1] = p[0] + (1 << (shift + DIGIT)), 0.0
 
 
 def copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
