@@ -1,47 +1 @@
 """Column expressions: payload decoding, strict JSON event parsing, time handling, ids."""
-
-from tallyspark.functions.events import (
-    decode_payload,
-    encode_event,
-    epoch_seconds_to_timestamp,
-    format_event_time,
-    iso_text_to_timestamp,
-    json_string_literal,
-    parse_event,
-    payload_document,
-    scaled_average,
-    json_kind,
-    kind_integer,
-    kind_string,
-    kind_time,
-    kind_time_text,
-    member,
-    truncate_to_millis,
-    utc_date,
-    utc_hour_start,
-)
-from tallyspark.functions.ids import id_from_double, id_from_text, id_to_text
-
-__all__ = [
-    "decode_payload",
-    "encode_event",
-    "epoch_seconds_to_timestamp",
-    "format_event_time",
-    "id_from_double",
-    "id_from_text",
-    "id_to_text",
-    "iso_text_to_timestamp",
-    "json_string_literal",
-    "parse_event",
-    "payload_document",
-    "scaled_average",
-    "json_kind",
-    "kind_integer",
-    "kind_string",
-    "kind_time",
-    "kind_time_text",
-    "member",
-    "truncate_to_millis",
-    "utc_date",
-    "utc_hour_start",
-]

@@ -17,15 +17,18 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 # An event time written as text: date, 'T' or a space, hours and minutes, optional seconds with
 # up to six fraction digits, optional zone 'Z' or +HH:MM / -HH:MM (no zone means UTC).
-ISO_EVENT_TIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_EVENT_TIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Epoch seconds accepted for an event time: 0001-01-01T00:00:00Z to 9999-12-31T23:59:59Z.
 MIN_EPOCH_SECONDS = -62_135_596_800
 MAX_EPOCH_SECONDS = 253_402_300_799
 
+# A "timestamp" member with a number as its value.
+_NUMBER_TIME = r'("timestamp"[ \t\r\n]*:[ \t\r\n]*)(-?[0-9][0-9.eE+-]*)'
+
 # JSON whitespace around a top-level value.
 _LEADING_BRACE = r"^[ \t\r\n]*\{"
-_TRAILING_BRACE = r"\}[ \t\r\n]*$"
+_TRAILING_BRACE = r"\}[ \t\r\n]*\z"
 
 
 def decode_payload(value: Column) -> Column:
@@ -33,13 +36,26 @@ def decode_payload(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def payload_document(payload: Column) -> Column:
-    """The payload as a VARIANT when it is exactly one JSON object, else null.
+def framed_payload(payload: Column) -> Column:
+    """The payload parsed as the first element of an array whose second is the payload's hash.
 
-    Broken JSON, arrays, bare numbers, plain text, empty and null payloads all give null.
+    The JSON parser stops after the first value of a text. Only if the hash comes back as the second
+    element was all of the payload read as the first.
     """
     is_object_text = payload.rlike(_LEADING_BRACE) & payload.rlike(_TRAILING_BRACE)
-    return F.when(is_object_text, F.try_parse_json(payload))
+    framed = F.concat(F.lit("["), payload, F.lit(","), F.xxhash64(payload).cast("string"), F.lit("]"))
+    return F.when(is_object_text, F.try_parse_json(framed))
+
+
+def payload_document(framed: Column, payload: Column) -> Column:
+    """The payload as a VARIANT when it is exactly one JSON object, else null.
+
+    Broken JSON, arrays, bare numbers, plain text, empty and null payloads all give null, and so
+    do an object that repeats a member and one followed by anything but white space. ``framed`` is
+    a column made by ``framed_payload``.
+    """
+    whole = F.try_variant_get(framed, "$[1]", "bigint") == F.xxhash64(payload)
+    return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def member(doc: Column, name: str) -> Column:
@@ -73,10 +89,16 @@ def kind_time(m: Column, kind: Column) -> Column:
     )
 
 
-def kind_time_text(m: Column, kind: Column) -> Column:
-    """A string member's content or a number member's literal; null for other JSON types."""
+def kind_time_text(m: Column, kind: Column, payload: Column) -> Column:
+    """The text of the payload's ``timestamp`` member: a string's content or a number's literal.
+
+    Other JSON types give null. Parsers round numbers, so the payload's number is put in quotes and
+    read as a string.
+    """
     is_number = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
-    return F.when(kind == "STRING", F.try_variant_get(m, "$", "string")).when(is_number, F.to_json(m))
+    return F.when(kind == "STRING", F.try_variant_get(m, "$", "string")).when(
+        is_number, F.get_json_object(F.regexp_replace(payload, _NUMBER_TIME, '$1"$2"'), "$.timestamp")
+    )
 
 
 def iso_text_to_timestamp(text: Column) -> Column:
@@ -108,29 +130,6 @@ def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     return F.when(in_range, F.timestamp_seconds(seconds))
 
 
-def parse_event(payload: Column) -> Column:
-    """Payload text to the event struct, as one expression; null or empty payload gives null.
-
-    A payload that is not one JSON object gives a struct whose four fields are null; a missing or
-    mistyped member gives that field null; extra members are ignored. This single expression
-    repeats the document lookups, so table-wide parsing uses the staged projections in
-    ``tallyspark.operators.messages`` instead.
-    """
-    doc = payload_document(payload)
-
-    def field(name: str, pick) -> Column:
-        m = member(doc, name)
-        return pick(m, json_kind(m)).alias(name)
-
-    event = F.struct(
-        field("interaction_type", kind_string),
-        field("timestamp", kind_time),
-        field("user_id", kind_integer),
-        field("item_id", kind_integer),
-    )
-    return F.when(payload.isNotNull() & (payload != ""), event)
-
-
 # --- time -------------------------------------------------------------------------------------
 
 
@@ -178,7 +177,7 @@ def format_event_time(ts: Column) -> Column:
 # --- encoding ---------------------------------------------------------------------------------
 
 # Characters a JSON string may carry unescaped under ASCII-only output.
-_PLAIN_JSON_TEXT = r'^[\x20-\x21\x23-\x5b\x5d-\x7e]*$'
+_PLAIN_JSON_TEXT = r'^[\x20-\x21\x23-\x5b\x5d-\x7e]*\z'
 # Short escapes JSON defines for control characters.
 _SHORT_ESCAPES = {"\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
 
@@ -193,7 +192,7 @@ def _escape_char(c: Column) -> Column:
     branch = F.when(c == '"', F.lit('\\"')).when(c == "\\", F.lit("\\\\"))
     for raw, escaped in _SHORT_ESCAPES.items():
         branch = branch.when(c == raw, F.lit(escaped))
-    return branch.when(c.rlike(r"^[\x20-\x7e]$"), c).otherwise(as_unicode)
+    return branch.when(c.rlike(r"^[\x20-\x7e]\z"), c).otherwise(as_unicode)
 
 
 def json_string_literal(text: Column) -> Column:

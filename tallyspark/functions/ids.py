@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal integer text, as a BIGINT id is written.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 # Text of a double as a JVM writes it: 11101.0, 1.00111E7, 2.305843022458855E18.
-_DOUBLE_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_DOUBLE_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # 2^63 as a double; doubles at or above it (or below -2^63) have no 64-bit integer.
 _TWO_POW_63 = 9.223372036854775808e18
 

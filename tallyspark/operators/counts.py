@@ -148,12 +148,10 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     """Per first-activity UTC date (cohort) and days since it: the cohort's users active that day.
 
     Works on distinct (user, day) pairs, which a partial aggregate produces before any shuffle,
-    so a very active user adds one row per active day, not one per event; the join back to each
-    user's first day then pairs one row per user with one row per active day.
+    so a very active user adds one row per active day, not one per event.
     """
     user_days = events.select("user_id", utc_date(F.col("timestamp")).alias("day")).distinct()
-    first_days = user_days.groupBy("user_id").agg(F.min("day").alias("cohort_date"))
-    joined = user_days.join(first_days, on="user_id")
+    joined = user_days.withColumn("cohort_date", F.min("day").over(Window.partitionBy("user_id")))
     return joined.groupBy("cohort_date", F.datediff("day", "cohort_date").alias("days_since_first")).agg(
         F.count(F.lit(1)).alias("active_users")
     )

@@ -34,21 +34,12 @@ def delivery_lag_report(events: DataFrame) -> DataFrame:
 def repeated_messages(log: DataFrame) -> DataFrame:
     """Payloads delivered more than once, grouped by exact bytes, with count and time range.
 
-    Most payloads are delivered once, so grouping every message by its bytes would shuffle the
-    whole log's payloads. Instead, messages are first grouped by a 96-bit hash of the payload (a
-    shuffle of small keys, partially aggregated) to find the hashes seen at least twice; only
-    messages with such a hash are then grouped by their exact bytes. A hash collision can only
-    add a candidate, which the exact grouping then drops, so the result is exact. Validity is
-    decided once per repeated payload, after the aggregation.
+    The log is read once and grouped once: each task first combines equal payloads, so a common one
+    reaches the shuffle as one row per task. Validity is decided once per repeated payload.
     """
-    hashes = [F.xxhash64("value").alias("_h64"), F.hash("value").alias("_h32")]
-    sent = log.filter(F.col("value").isNotNull()).select("value", "timestamp", *hashes)
-    repeated_hashes = (
-        sent.groupBy("_h64", "_h32").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("_h64", "_h32")
-    )
-    candidates = sent.join(repeated_hashes, on=["_h64", "_h32"], how="left_semi")
     grouped = (
-        candidates.groupBy("value")
+        log.filter(F.col("value").isNotNull())
+        .groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min("timestamp").alias("first_ingest_time"),

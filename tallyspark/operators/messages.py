@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.events import decode_payload as decode_value
 from tallyspark.functions.events import (
     epoch_seconds_to_timestamp,
+    framed_payload,
     iso_text_to_timestamp,
     json_kind,
     kind_integer,
@@ -42,29 +43,11 @@ POSITION = ("topic", "partition", "offset")
 REJECT_REASONS = ("no_payload", "not_object", "user_id", "item_id", "interaction_type", "timestamp")
 
 
-def spread_small_input(log: DataFrame) -> DataFrame:
-    """Spreads a batch log round-robin over all task slots when its scan has fewer splits.
-
-    Parquet splits follow row groups, so a small log (or one written as a few large row groups)
-    can arrive in fewer partitions than there are cores, leaving the per-message parse on a few
-    tasks. A large log already has more splits than slots and is returned unchanged, without a
-    shuffle. Streaming DataFrames are returned unchanged.
-    """
-    if log.isStreaming:
-        return log
-    try:
-        slots = log.sparkSession.sparkContext.defaultParallelism
-        splits = log.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) cannot see the splits.
-        return log
-    return log.repartition(slots) if splits < slots else log
-
-
 def _with_document(log: DataFrame, keep: list[str]) -> DataFrame:
     """Stage 1 and 2: payload text, then the payload as a VARIANT object (or null)."""
     decoded = log.select(*keep, decode_value(F.col("value")).alias("payload"))
-    return decoded.select(*keep, "payload", payload_document(F.col("payload")).alias("_doc"))
+    framed = decoded.select(*keep, "payload", framed_payload(F.col("payload")).alias("_framed"))
+    return framed.select(*keep, "payload", payload_document(F.col("_framed"), F.col("payload")).alias("_doc"))
 
 
 def _with_members(df: DataFrame, keep: list[str], names: tuple[str, ...]) -> DataFrame:
@@ -203,7 +186,7 @@ def parse_event_time(log: DataFrame) -> DataFrame:
     """Each message's time member as text and as the parsed event time, with its position."""
     staged = _with_members(_with_document(log, list(POSITION)), list(POSITION), ("timestamp",))
     m, k = F.col("_m_timestamp"), F.col("_k_timestamp")
-    return staged.select(*POSITION, kind_time_text(m, k).alias("time_text"), kind_time(m, k).alias("event_time"))
+    return staged.select(*POSITION, kind_time_text(m, k, F.col("payload")).alias("time_text"), kind_time(m, k).alias("event_time"))
 
 
 def truncate_event_times(log: DataFrame) -> DataFrame:

@@ -1,11 +1,8 @@
 """Sessions: each user's events split wherever event time pauses for longer than a gap.
 
-A user's events are ordered in time, which a plain window over the user would do in one task
-per user, so a user with a third of all events would land in a single task. Here the timeline
-is cut into fixed time chunks (a minute by default): sessions are first marked within each
-(user, chunk) group, then stitched across chunks from per-chunk summaries (first and last time,
-sessions started), whose count per user is bounded by the time span, not by the events. The
-result equals one ordered pass over each user's whole timeline.
+The timeline is cut into chunks no longer than the gap, so no session breaks within a chunk. Events
+are reduced to first time, last time and count per user and chunk, partly before any shuffle, and
+only these rows, whose number is bounded by the time span, are ordered per user.
 """
 
 from __future__ import annotations
@@ -28,32 +25,20 @@ def user_sessions(
     after the user's previous event. Repeated events count; equal times never split a session.
     """
     gap = gap_seconds * MICROS_PER_SECOND
+    width = max(1, min(chunk_seconds * MICROS_PER_SECOND, gap))
     t = F.unix_micros(F.col("timestamp"))
-    timed = events.select("user_id", t.alias("_t"), F.floor(t / (chunk_seconds * MICROS_PER_SECOND)).alias("_chunk"))
-
-    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy("_t")
-    previous = F.lag("_t").over(in_chunk)
-    starts = timed.withColumn("_new", F.when(previous.isNull() | (F.col("_t") - previous > gap), 1).otherwise(0))
-    local = starts.withColumn(
-        "_local", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-
-    chunks = local.groupBy("user_id", "_chunk").agg(
-        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_local").alias("_starts")
+    chunks = (
+        events.select("user_id", t.alias("_t"), F.floor(t / width).alias("_chunk"))
+        .groupBy("user_id", "_chunk")
+        .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_events"))
     )
-    by_chunk = Window.partitionBy("user_id").orderBy("_chunk")
-    continues = (F.lag("_last").over(by_chunk).isNotNull()) & (F.col("_first") - F.lag("_last").over(by_chunk) <= gap)
-    chunks = chunks.withColumn("_continues", continues.cast("int"))
-    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn(
-        "_base", F.coalesce(F.sum(F.col("_starts") - F.col("_continues")).over(earlier), F.lit(0))
-    ).select("user_id", "_chunk", "_base", "_continues")
-
-    numbered = local.join(chunks, on=["user_id", "_chunk"]).select(
-        "user_id", "_t", (F.col("_base") + F.col("_local") - F.col("_continues")).alias("_session")
+    in_order = Window.partitionBy("user_id").orderBy("_chunk")
+    pause = F.col("_first") - F.lag("_last").over(in_order)
+    numbered = chunks.withColumn("_new", F.coalesce(pause > gap, F.lit(True)).cast("int")).withColumn(
+        "_session", F.sum("_new").over(in_order)
     )
     sessions = numbered.groupBy("user_id", "_session").agg(
-        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("interactions")
+        F.min("_first").alias("_start"), F.max("_last").alias("_end"), F.sum("_events").alias("interactions")
     )
     return sessions.select(
         "user_id",

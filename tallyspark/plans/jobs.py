@@ -12,6 +12,8 @@ production tables directly.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,6 @@ from tallyspark.sinks.raw_table import upsert_raw_events as upsert
 from tallyspark.sinks.snapshot import replace_snapshot as replace
 from tallyspark.sources import tables as T
 from tallyspark.schemas import ARCHIVE, snapshot_schema
-from tallyspark.sources.log import read_log_files
 
 
 # --- building blocks with explicit paths --------------------------------------------------------
@@ -95,7 +96,7 @@ def dump_and_purge_archive(spark: SparkSession, archive_path: str, dump_path: st
 def archive_documents(log: DataFrame) -> DataFrame:
     """Archive documents for log messages: a new ``_id`` and the parse with broker time."""
     classified = messages.classify_messages(log)
-    doc_id = archive_sink.document_id(F.col("ingest_timestamp"), F.col("topic"), F.col("partition"), F.col("offset"))
+    doc_id = archive_sink.document_id(F.col("ingest_timestamp"), F.col("topic"), F.col("partition"), F.col("offset"), uuid.uuid4().hex)
     return classified.select(
         doc_id.alias("_id"), "interaction_type", "timestamp", "user_id", "item_id", "ingest_timestamp"
     )
@@ -123,7 +124,7 @@ def event_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, "event_backfill")
     raw_path = _stage_raw(spark, data_dir, work)
-    log = messages.spread_small_input(read_log_files(spark, data_dir, f"{T.LOG}.parquet"))
+    log = T.interaction_log(spark, data_dir)
     backfill_raw_table(log, raw_path, f"{work}/quarantine")
     return read_raw_table(spark, raw_path)
 
@@ -133,7 +134,7 @@ def upsert_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, "upsert_raw_events")
     raw_path = _stage_raw(spark, data_dir, work)
-    upsert(messages.valid_events(messages.spread_small_input(T.interaction_log(spark, data_dir))), raw_path)
+    upsert(messages.valid_events(T.interaction_log(spark, data_dir)), raw_path)
     return read_raw_table(spark, raw_path).select("user_id", "interaction_type", "item_id", "timestamp")
 
 
@@ -142,7 +143,7 @@ def replace_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     path = f"{new_work_dir(spark, 'replace_snapshot')}/user_aggregates"
     T.read_table(spark, data_dir, T.USER_SNAPSHOT).write.parquet(path)
-    log = messages.spread_small_input(T.interaction_log(spark, data_dir))
+    log = T.interaction_log(spark, data_dir)
     counts = user_interaction_counts(messages.valid_events(log))
     replace(snapshots.conform_aggregates(counts, "user_id"), path)
     return spark.read.schema(snapshot_schema("user_id")).parquet(path)
@@ -161,7 +162,7 @@ def append_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         id_from_double(F.col("item_id")).alias("item_id"),
         "ingest_timestamp",
     ).write.parquet(path)
-    log = messages.spread_small_input(T.interaction_log(spark, data_dir))
+    log = T.interaction_log(spark, data_dir)
     archive_sink.append_documents(archive_documents(log), path)
     return spark.read.parquet(path)
 

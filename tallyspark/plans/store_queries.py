@@ -25,7 +25,7 @@ def _stored_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's envelope columns, one row per message, as landed files."""
     use_utc(spark)
-    return read_log(spark, data_dir, f"{T.LOG}.parquet")
+    return read_log(spark, T.table_path(data_dir, T.LOG))
 
 
 def scan_user_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:

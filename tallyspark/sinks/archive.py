@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.schemas import ARCHIVE
 
 
-def document_id(ingest_time: Column, topic: Column, partition: Column, offset: Column) -> Column:
+def document_id(ingest_time: Column, topic: Column, partition: Column, offset: Column, append: str = "") -> Column:
     """A 24-hex-digit document id: 8 digits of ingest epoch seconds, 16 of a position hash.
 
     The shape follows the archive's existing ids (time first, so ids sort roughly by arrival);
-    the hash of topic, partition and offset makes it unique per log message.
+    the hash of topic, partition and offset makes it unique per log message. ``append`` names one
+    append, so that appending a log again gives new ids, and a retried task the same. A message
+    without a time counts as sent at the epoch.
     """
-    seconds = F.lpad(F.lower(F.hex(F.unix_seconds(ingest_time))), 8, "0")
-    position = F.lpad(F.lower(F.hex(F.xxhash64(topic, partition, offset))), 16, "0")
+    seconds = F.lpad(F.lower(F.hex(F.coalesce(F.unix_seconds(ingest_time), F.lit(0)))), 8, "0")
+    position = F.lpad(F.lower(F.hex(F.xxhash64(topic, partition, offset, F.lit(append)))), 16, "0")
     return F.concat(F.substring(seconds, -8, 8), position)
 
 
 def append_documents(docs: DataFrame, location: str) -> None:
-    """Appends documents to the archive at ``location``; existing documents stay untouched."""
+    """Appends documents to the archive at ``location``; existing documents stay untouched.
+
+    Columns take the types that the archive already stores (its ids may be doubles or integers).
+    """
+    try:
+        stored = docs.sparkSession.read.parquet(location).schema
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        stored = docs.schema
+    docs = docs.select(*(F.col(field.name).cast(field.dataType) for field in stored))
     docs.write.mode("append").parquet(location)
 
 

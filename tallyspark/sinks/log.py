@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyspark.functions.events import encode_event
+from tallyspark.schemas import ENVELOPE
 from tallyspark.sources.log import DEFAULT_TOPIC
 
 
@@ -15,6 +17,29 @@ def to_messages(events: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     return events.select(F.lit(None).cast("binary").alias("key"), value.alias("value"), F.lit(topic).alias("topic"))
 
 
+def _with_positions(messages: DataFrame, destination: str) -> DataFrame:
+    """Messages in the landed envelope: positions that follow those already there, and the time.
+
+    Each writing task is a partition of the log; its offsets go on after the log's highest.
+    """
+    try:
+        last = messages.sparkSession.read.schema(ENVELOPE).parquet(destination).agg(F.max("offset")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return messages.select(
+        "key",
+        "value",
+        "topic",
+        F.spark_partition_id().alias("partition"),
+        (in_task + F.lit(0 if last is None else last + 1)).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
 def publish_events(
     events: DataFrame,
     destination: str,
@@ -32,7 +57,7 @@ def publish_events(
     if bootstrap_servers:
         messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
     else:
-        messages.write.mode("append").parquet(destination)
+        _with_positions(messages, destination).write.mode("append").parquet(destination)
     return int(delivered.get["messages"])
 
 

@@ -7,30 +7,21 @@ or partly committed write converges on the same table.
 
 Files are written sorted by event time within each date, so each Parquet row group covers a
 narrow time range. An upsert reads the existing table only in the dates its events fall in
-(partition pruning) and, within them, only the row groups overlapping the hours its events fall
-in (row-group statistics on ``timestamp``): a micro-batch of fresh events reads about one hour
-of the table, and a late event adds only its own hour, not its whole day. One writer at a time
-is assumed.
+(partition pruning) and only the row groups that overlap its overall time range. One writer at a
+time is assumed.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.events import MICROS_PER_HOUR
 from tallyspark.operators.raw_table import dedupe_events, with_event_date
 from tallyspark.schemas import RAW_KEY, RAW_TABLE
 
 PARTITION_COLUMN = "event_date"
 RAW_COLUMNS = (*RAW_KEY, PARTITION_COLUMN)
-# Up to this many touched dates the existing table is filtered on the touched hours as well;
-# up to MAX_PRUNED_DATES on dates alone; beyond that it is read without a filter.
-MAX_HOUR_FILTER_DATES = 500
-MAX_PRUNED_DATES = 5_000
 
 
 def write_raw_table(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -60,47 +51,19 @@ def _existing_rows(spark, path: str) -> DataFrame:
         return spark.createDataFrame([], RAW_TABLE)
 
 
-def _touched_hours(new_rows: DataFrame) -> dict | None:
-    """The UTC hours (hours since the epoch) a batch touches, by date; None when the batch
-    spans too many dates to list."""
-    hour = F.floor(F.unix_micros(F.col("timestamp")) / MICROS_PER_HOUR)
-    pairs = new_rows.select(PARTITION_COLUMN, hour.alias("h")).distinct().limit(24 * MAX_PRUNED_DATES + 1).collect()
-    hours_by_date: dict = {}
-    for date, h in pairs:
-        hours_by_date.setdefault(date, []).append(int(h))
-    return None if len(hours_by_date) > MAX_PRUNED_DATES else hours_by_date
-
-
-def _hour_ranges(hours: list[int]) -> list[tuple[int, int]]:
-    """Consecutive hours merged into half-open [first, last + 1) ranges."""
-    ranges: list[list[int]] = []
-    for h in sorted(hours):
-        if ranges and ranges[-1][1] == h:
-            ranges[-1][1] = h + 1
-        else:
-            ranges.append([h, h + 1])
-    return [(a, b) for a, b in ranges]
-
-
-def _existing_filter(hours_by_date: dict) -> Column:
-    """Dates for partition pruning and, for dates touched in only some hours, time ranges for
-    row-group skipping (a date touched in every hour is read whole anyway)."""
-    dates = sorted(hours_by_date)
-    on_dates = F.col(PARTITION_COLUMN).isin(dates)
-    partial = [d for d in dates if len(set(hours_by_date[d])) < 24]
-    if not partial or len(dates) > MAX_HOUR_FILTER_DATES:
-        return on_dates
-    ts = F.col("timestamp")
-
-    def at(hour: int) -> Column:
-        return F.timestamp_micros(F.lit(hour * MICROS_PER_HOUR))
-
-    ranges = [r for d in partial for r in _hour_ranges(hours_by_date[d])]
-    in_hours = reduce(lambda x, y: x | y, [(ts >= at(a)) & (ts < at(b)) for a, b in ranges])
-    whole = [d for d in dates if d not in set(partial)]
-    if whole:
-        in_hours = F.col(PARTITION_COLUMN).isin(whole) | in_hours
-    return on_dates & in_hours
+def _rows_to_compare(new_rows: DataFrame, existing: DataFrame) -> DataFrame | None:
+    """The table's rows that may equal one of a batch: those of its dates, within its time range.
+
+    The dates prune partitions and the time range prunes row groups. A batch touches at most as many
+    dates as the calendar has, so their list stays small. None for an empty batch.
+    """
+    ranges = new_rows.groupBy(PARTITION_COLUMN).agg(F.min("timestamp"), F.max("timestamp")).collect()
+    if not ranges:
+        return None
+    dates, firsts, lasts = zip(*ranges)
+    return existing.where(
+        F.col(PARTITION_COLUMN).isin(*dates) & F.col("timestamp").between(F.lit(min(firsts)), F.lit(max(lasts)))
+    )
 
 
 def upsert_raw_events(events: DataFrame, path: str) -> None:
@@ -111,12 +74,9 @@ def upsert_raw_events(events: DataFrame, path: str) -> None:
     spark = events.sparkSession
     new_rows = with_event_date(dedupe_events(events)).persist()
     try:
-        touched = _touched_hours(new_rows)
-        if touched == {}:
+        existing = _rows_to_compare(new_rows, _existing_rows(spark, path))
+        if existing is None:
             return
-        existing = _existing_rows(spark, path)
-        if touched is not None:
-            existing = existing.filter(_existing_filter(touched))
         fresh = new_rows.join(existing, on=[*RAW_KEY, PARTITION_COLUMN], how="left_anti")
         write_raw_table(fresh, path, mode="append")
     finally:

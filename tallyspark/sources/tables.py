@@ -41,8 +41,11 @@ def raw_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_event_archive(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
     """Every archived document, unchanged (a file-backed archive at ``location``, Parquet or
-    JSON documents)."""
-    return spark.read.schema(ARCHIVE).format(fmt).load(location)
+    JSON documents). Parquet keeps the id type it was written with."""
+    reader = spark.read.format(fmt)
+    if fmt != "parquet":
+        reader = reader.schema(ARCHIVE)
+    return reader.load(location).select(*ARCHIVE.names)
 
 
 def scan_snapshot(spark: SparkSession, location: str, key: str) -> DataFrame:

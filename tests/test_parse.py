@@ -133,14 +133,23 @@ def test_decode_payload_keeps_bytes_and_replaces_invalid(spark):
     assert [r.payload for r in rows] == ['{"a": "ü"}', "��ab", None, ""]
 
 
-def test_single_expression_parse_agrees_with_staged_parse(spark):
-    from pyspark.sql import functions as F
+def test_payload_must_be_one_object_and_nothing_else(spark):
+    # Made-up payloads around one valid event.
+    event = '{"user_id": 1, "item_id": 2, "interaction_type": "click", "timestamp": "2025-01-18T12:00:00"}'
+    odd = [
+        event + event,
+        event[:-1] + "} junk }",
+        event + ", {}",
+        event + ",0],[{}",
+        event[:-1] + ', "user_id": 3}',
+        event.replace('00"}', '00\\n"}'),
+    ]
+    rows = messages.split_rejects(make_log(spark, [event, f" {event}\n", *odd]))
+    assert rows[0].count() == 2
+    assert rows[1].count() == len(odd)
 
-    from tallyspark.functions.events import decode_payload as decode_value
-    from tallyspark.functions.events import parse_event
 
-    log = make_log(spark, [p for p, _ in CASES])
-    one = log.select("offset", parse_event(decode_value(F.col("value"))).alias("e")).orderBy("offset").collect()
-    for row, (_, expected) in zip(one, CASES):
-        got = (None, None, None, None) if row.e is None else tuple(row.e)
-        assert got == expected
+def test_number_times_keep_their_literal(spark):
+    payloads = ['{"timestamp": 1737201600.50}', '{"timestamp":1737201600.0}', '{"a": {"timestamp": 1.50}, "timestamp": 5}']
+    rows = messages.parse_event_time(make_log(spark, payloads)).orderBy("offset").collect()
+    assert [r.time_text for r in rows] == ["1737201600.50", "1737201600.0", "5"]

@@ -36,14 +36,14 @@ def test_counts_aggregate_partially_before_the_shuffle(spark, small_dir):
     assert "partial_count" in plan
 
 
-def test_upsert_reads_only_touched_dates_and_hours(spark, work_dir):
+def test_upsert_reads_only_touched_dates_and_times(spark, work_dir):
     path = f"{work_dir}/raw"
     rows = [(1, "view", 1, dt.datetime(2025, 1, d, h)) for d in (1, 2, 3) for h in (0, 12)]
     schema = "user_id bigint, interaction_type string, item_id bigint, timestamp timestamp"
     raw_sink.write_raw_table(raw_ops.with_event_date(raw_ops.dedupe_events(spark.createDataFrame(rows, schema))), path)
-    batch = raw_ops.with_event_date(raw_ops.dedupe_events(spark.createDataFrame([rows[2]], schema)))
-    touched = raw_sink._touched_hours(batch)
-    existing = raw_sink._existing_rows(spark, path).filter(raw_sink._existing_filter(touched))
+    spark.createDataFrame([rows[2]], schema).write.parquet(f"{work_dir}/batch")
+    batch = raw_ops.with_event_date(raw_ops.dedupe_events(spark.read.parquet(f"{work_dir}/batch")))
+    existing = raw_sink._rows_to_compare(batch, raw_sink._existing_rows(spark, path))
     plan = _physical(existing)
     partition_filters = plan[plan.index("PartitionFilters: [") :][:300]
     assert "event_date" in partition_filters
@@ -64,8 +64,8 @@ def test_share_uses_a_scalar_subquery(spark, small_dir):
     assert "Subquery" in plan and "CartesianProduct" not in plan and "Window" not in plan
 
 
-def test_repeated_messages_group_candidates_found_by_hash(spark, small_dir):
+def test_repeated_messages_are_combined_before_one_shuffle(spark, small_dir):
     from tallyspark.operators.log_reports import repeated_messages
 
-    plan = _optimized(repeated_messages(T.interaction_log(spark, small_dir)))
-    assert "LeftSemi" in plan and "xxhash64" in plan
+    plan = _physical(repeated_messages(T.interaction_log(spark, small_dir)))
+    assert "Join" not in plan and plan.count("FileScan") == 1 and plan.count("Exchange") == 1

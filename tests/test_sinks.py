@@ -120,12 +120,9 @@ def test_create_serving_tables_is_idempotent(spark, work_dir):
     assert spark.table("serving_test.interaction_data").count() == 6
 
 
-def test_upsert_with_late_events_reads_hours_and_keeps_set(spark, work_dir):
+def test_upsert_with_late_events_keeps_the_set(spark, work_dir):
     import datetime as dt
 
-    from tallyspark.sinks.raw_table import _hour_ranges
-
-    assert _hour_ranges([5, 3, 4, 9]) == [(3, 6), (9, 10)]
     path = f"{work_dir}/raw"
     _empty_raw(spark, path)
     base = dt.datetime(2025, 1, 18, 10, 0)
