@@ -106,9 +106,10 @@ def learn_languages(labelled: DataFrame) -> Centroids:
         centres, floors = _clusters(_vectors(counts[counts.any(axis=1)], idf), CLUSTERS)
         return pd.DataFrame({"lang": group["lang"].iloc[0], "vector": list(centres), "floor": floors})
 
+    # One row per language; broadcast, or all texts would be shuffled by language.
     share = labelled.groupBy("lang").agg((F.lit(float(SAMPLE)) / F.count("*")).alias("share"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    sample = labelled.join(share, "lang").where(place < F.col("share")).where(F.col("text").rlike(r"\p{L}"))
+    sample = labelled.join(F.broadcast(share), "lang").where(place < F.col("share")).where(F.col("text").rlike(r"\p{L}"))
     fitted = sample.select("doc_id", "text", "lang").groupBy("lang").applyInPandas(
         fit, "lang string, vector array<float>, floor double"
     )
