@@ -11,9 +11,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tallyspark.plans import jobs, log_queries, store_queries, stream_queries
+from tallyspark.plans import jobs, log_queries, maintenance, store_queries, stream_queries
 
-MODULES = (log_queries, store_queries, jobs, stream_queries)
+MODULES = (log_queries, store_queries, jobs, maintenance, stream_queries)
 
 
 def runnable() -> dict:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyspark.functions.ids import id_from_digits, id_from_double
+
 MICROS_PER_MILLI = 1_000
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -77,6 +79,23 @@ def kind_integer(m: Column, kind: Column) -> Column:
     return F.when(kind == "BIGINT", F.try_variant_get(m, "$", "bigint"))
 
 
+def kind_whole_number(m: Column, kind: Column) -> Column:
+    """The member as BIGINT when it denotes a whole number, else null.
+
+    Besides integer literals these are numbers with a fraction or an exponent (``7.0``, ``1.1E4``),
+    taken as the integer their double equals, and strings of digits (``"7"``), taken exactly.
+    """
+    # An integer literal just below -2^63 would round into the range as a double.
+    fits = F.try_variant_get(m, "$", "decimal(38,0)") >= F.lit("-9223372036854775808").cast("decimal(38,0)")
+    number = id_from_double(F.try_variant_get(m, "$", "double"))
+    return (
+        F.when(kind == "BIGINT", F.try_variant_get(m, "$", "bigint"))
+        .when(kind == "DOUBLE", number)
+        .when(kind.startswith("DECIMAL") & fits, number)
+        .when(kind == "STRING", id_from_digits(F.try_variant_get(m, "$", "string")))
+    )
+
+
 def kind_string(m: Column, kind: Column) -> Column:
     """The member's string content when it is a JSON string, else null."""
     return F.when(kind == "STRING", F.try_variant_get(m, "$", "string"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,23 @@ def id_from_double(value: Column) -> Column:
     return F.when(whole & in_range, value.cast("bigint"))
 
 
+def id_from_digits(text: Column) -> Column:
+    """The integer that decimal digits with an optional minus denote; any other text gives null."""
+    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+
+
+def double_names_any(value: Column, ids: Collection[int]) -> Column:
+    """Whether a stored double id is what one of ``ids`` rounds to; null matches none."""
+    return F.coalesce(value.isin([float(i) for i in ids]), F.lit(False))
+
+
+def text_names_any(text: Column, ids: Collection[int]) -> Column:
+    """Whether an id text names one of ``ids``: digits exactly, a double's text after rounding."""
+    exact = id_from_digits(text).isin(list(ids))
+    rounded = F.when(text.rlike(_DOUBLE_TEXT), double_names_any(text.try_cast("double"), ids))
+    return F.coalesce(F.when(text.rlike(_INTEGER_TEXT), exact).otherwise(rounded), F.lit(False))
+
+
 def id_from_text(text: Column) -> Column:
     """The integer an id text denotes: plain digits as written, or the text of a whole double.
 

@@ -162,3 +162,30 @@ def hourly_interaction_counts(events: DataFrame) -> DataFrame:
     return events.groupBy(utc_hour_start(F.col("timestamp")).alias("event_hour"), "interaction_type").agg(
         F.count(F.lit(1)).alias("interactions"), F.count_distinct("user_id").alias("distinct_users")
     )
+
+
+def purchase_funnel(events: DataFrame) -> DataFrame:
+    """Per item: users who viewed it, then clicked it, then purchased it, by event time.
+
+    A click counts from the user's first view of the item on, a purchase from the first such click
+    on. The first view per user and item is joined back to the events rather than ordering each pair's
+    events, so that one very active pair is no single task's work.
+    """
+    t, at = F.col("interaction_type"), F.col("timestamp")
+    pair = ["item_id", "user_id"]
+    first_views = events.where(t == "view").groupBy(*pair).agg(F.min("timestamp").alias("viewed"))
+    steps = (
+        events.select(*pair, "interaction_type", "timestamp")
+        .join(first_views, pair, "left")
+        .groupBy(*pair)
+        .agg(
+            F.min("viewed").alias("viewed"),
+            F.min(F.when((t == "click") & (at >= F.col("viewed")), at)).alias("clicked"),
+            F.max(F.when(t == "purchase", at)).alias("purchased"),
+        )
+    )
+    return steps.groupBy("item_id").agg(
+        F.count("viewed").alias("viewers"),
+        F.count("clicked").alias("clickers"),
+        F.count_if(F.col("purchased") >= F.col("clicked")).alias("buyers"),
+    )

@@ -17,6 +17,7 @@ would be inlined into the filter and evaluated again for every field.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,45 +63,47 @@ def _with_members(df: DataFrame, keep: list[str], names: tuple[str, ...]) -> Dat
     )
 
 
-_PICKERS = {
-    "interaction_type": kind_string,
-    "user_id": kind_integer,
-    "item_id": kind_integer,
-}
+# Reads an id from a member and its JSON type.
+IdReader = Callable[[Column, Column], Column]
 
 
-def _with_values(staged: DataFrame, keep: list[str]) -> DataFrame:
+def _with_values(staged: DataFrame, keep: list[str], read_id: IdReader) -> DataFrame:
     """Stage 5 and 6: typed values; the time member first as text or seconds, then a timestamp.
 
     The time text gets its own projection so that the several string functions reading it see
     a column, not a repeated variant lookup.
     """
     m, k = F.col("_m_timestamp"), F.col("_k_timestamp")
+    readers = {"interaction_type": kind_string, "user_id": read_id, "item_id": read_id}
     values = staged.select(
         *keep,
         "payload",
         F.col("_doc").isNotNull().alias("_doc_ok"),
-        *[_PICKERS[n](F.col(f"_m_{n}"), F.col(f"_k_{n}")).alias(n) for n in _PICKERS],
+        *[read(F.col(f"_m_{n}"), F.col(f"_k_{n}")).alias(n) for n, read in readers.items()],
         kind_string(m, k).alias("_time_text"),
         kind_integer(m, k).alias("_time_seconds"),
     )
     timestamp = F.coalesce(
         iso_text_to_timestamp(F.col("_time_text")), epoch_seconds_to_timestamp(F.col("_time_seconds"))
     )
-    return values.select(*keep, "payload", "_doc_ok", *[F.col(n) for n in _PICKERS], timestamp.alias("timestamp"))
+    return values.select(*keep, "payload", "_doc_ok", *readers, timestamp.alias("timestamp"))
 
 
 def parsed_messages(
-    log: DataFrame, keep: list[str] | tuple[str, ...] = (), metrics_name: str | None = None
+    log: DataFrame,
+    keep: list[str] | tuple[str, ...] = (),
+    metrics_name: str | None = None,
+    read_id: IdReader = kind_integer,
 ) -> DataFrame:
     """Every message with ``payload`` text, the four event fields, ``_doc_ok`` and ``_valid``.
 
     ``keep`` names log columns carried through (for example the log position). One row per
     message; nothing is filtered. ``metrics_name`` names the observed message counts
-    (``messages`` and ``valid_messages``); by default a unique name is used.
+    (``messages`` and ``valid_messages``); by default a unique name is used. ``read_id`` decides
+    which JSON values count as ids (``kind_integer``, or the more lenient ``kind_whole_number``).
     """
     keep = list(keep)
-    staged = _with_values(_with_members(_with_document(log, keep), keep, EVENT_FIELDS), keep)
+    staged = _with_values(_with_members(_with_document(log, keep), keep, EVENT_FIELDS), keep, read_id)
     parsed = staged.select(*keep, "payload", "_doc_ok", *EVENT_FIELDS, is_valid().alias("_valid"))
     name = metrics_name or f"log_parse_{uuid.uuid4().hex[:8]}"
     return parsed.observe(

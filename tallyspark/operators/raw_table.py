@@ -87,3 +87,35 @@ def same_millisecond_collisions(events: DataFrame) -> DataFrame:
         "distinct_event_times",
         "messages",
     )
+
+
+def compare_with_store(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each event of a log or of the exported raw table once, and which of the two has it.
+
+    The export keeps ids as doubles, so the log's ids are rounded to doubles for the comparison.
+    ``exact_ids`` lists the log's own (user, item) ids of the event. One aggregate finds all of it.
+    """
+    key = [F.col(name).cast("double").alias(name) if name.endswith("_id") else name for name in RAW_KEY]
+    logged = to_raw_rows(events).select(*key, F.struct("user_id", "item_id").alias("ids"), F.lit(True).alias("logged"))
+    kept = to_raw_rows(stored).select(*key, F.lit(None).alias("ids"), F.lit(False).alias("logged"))
+    return logged.unionByName(kept).groupBy(*RAW_KEY).agg(
+        F.bool_or("logged").alias("in_log"),
+        F.bool_or(~F.col("logged")).alias("in_store"),
+        F.collect_set("ids").alias("exact_ids"),
+    )
+
+
+def missing_events(compared: DataFrame) -> DataFrame:
+    """The events that only the log has, with their exact ids, ready to be upserted."""
+    lost = compared.where("NOT in_store").select("interaction_type", "timestamp", F.inline("exact_ids"))
+    return with_event_date(lost.select(*RAW_KEY))
+
+
+def reconciliation_by_date(compared: DataFrame) -> DataFrame:
+    """Per UTC event date: events in the log, in the store, and in only one of them."""
+    return with_event_date(compared).groupBy("event_date").agg(
+        F.count_if("in_log").alias("log_events"),
+        F.count_if("in_store").alias("stored_events"),
+        F.count_if(~F.col("in_store")).alias("missing_events"),
+        F.count_if(~F.col("in_log")).alias("extra_events"),
+    )

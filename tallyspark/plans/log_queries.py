@@ -234,3 +234,8 @@ def snapshot_drift_users(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = T.read_table(spark, data_dir, T.USER_SNAPSHOT)
     return snapshots.snapshot_drift(stored, _user_counts(spark, data_dir), "user_id")
 
+
+
+def item_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: users who viewed, then clicked, then purchased it."""
+    return C.purchase_funnel(_events(spark, data_dir))

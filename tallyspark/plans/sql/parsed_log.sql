@@ -33,7 +33,17 @@ parsed_log AS (
                    AND try_cast(s_time AS BIGINT) BETWEEN -62135596800 AND 253402300799
                 THEN to_timestamp(try_cast(s_time AS BIGINT)) END AS "timestamp",
          CASE WHEN k_user IN ('BIGINT', 'UBIGINT') THEN try_cast(s_user AS BIGINT) END AS user_id,
-         CASE WHEN k_item IN ('BIGINT', 'UBIGINT') THEN try_cast(s_item AS BIGINT) END AS item_id
+         CASE WHEN k_item IN ('BIGINT', 'UBIGINT') THEN try_cast(s_item AS BIGINT) END AS item_id,
+         CASE WHEN k_user IN ('BIGINT', 'UBIGINT') THEN try_cast(s_user AS BIGINT)
+              WHEN k_user = 'DOUBLE' AND try_cast(s_user AS DOUBLE) = floor(try_cast(s_user AS DOUBLE))
+                THEN try_cast(try_cast(s_user AS DOUBLE) AS BIGINT)
+              WHEN k_user = 'VARCHAR' AND regexp_full_match(s_user, '-?[0-9]+')
+                THEN try_cast(s_user AS BIGINT) END AS whole_user_id,
+         CASE WHEN k_item IN ('BIGINT', 'UBIGINT') THEN try_cast(s_item AS BIGINT)
+              WHEN k_item = 'DOUBLE' AND try_cast(s_item AS DOUBLE) = floor(try_cast(s_item AS DOUBLE))
+                THEN try_cast(try_cast(s_item AS DOUBLE) AS BIGINT)
+              WHEN k_item = 'VARCHAR' AND regexp_full_match(s_item, '-?[0-9]+')
+                THEN try_cast(s_item AS BIGINT) END AS whole_item_id
   FROM log_times),
 valid_events AS (
   SELECT * FROM parsed_log

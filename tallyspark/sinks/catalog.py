@@ -19,9 +19,22 @@ def _location(base: str | None, name: str) -> str:
     return f" LOCATION '{base.rstrip('/')}/{name}'" if base else ""
 
 
-def create_serving_tables(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, location: str | None = None) -> None:
+def _options(options: dict[str, str] | None) -> str:
+    quoted = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f" OPTIONS ({', '.join(f'{quoted(k)} {quoted(v)}' for k, v in options.items())})" if options else ""
+
+
+def create_serving_tables(
+    spark: SparkSession,
+    namespace: str = DEFAULT_NAMESPACE,
+    location: str | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> None:
     """Creates the namespace and its three tables if they are missing.
 
+    ``fmt`` and ``options`` name the store's data source and its connection options.
+
     With ``location`` the tables live under that folder (shared storage on a cluster); without
     it, under the session's warehouse.
     """
@@ -29,13 +42,13 @@ def create_serving_tables(spark: SparkSession, namespace: str = DEFAULT_NAMESPAC
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {namespace}.{RAW_TABLE} (
               user_id BIGINT, interaction_type STRING, item_id BIGINT, timestamp TIMESTAMP, event_date DATE)
-            USING parquet PARTITIONED BY (event_date){_location(location, RAW_TABLE)}"""
+            USING {fmt}{_options(options)} PARTITIONED BY (event_date){_location(location, RAW_TABLE)}"""
     )
     for table, key in ((USER_SNAPSHOT, "user_id"), (ITEM_SNAPSHOT, "item_id")):
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {namespace}.{table} (
                   {key} STRING, total_interactions INT, average_interactions DOUBLE, timestamp TIMESTAMP)
-                USING parquet{_location(location, table)}"""
+                USING {fmt}{_options(options)}{_location(location, table)}"""
         )
 
 

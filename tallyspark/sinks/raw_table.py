@@ -13,8 +13,11 @@ time is assumed.
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyspark.operators.raw_table import dedupe_events, with_event_date
@@ -22,6 +25,7 @@ from tallyspark.schemas import RAW_KEY, RAW_TABLE
 
 PARTITION_COLUMN = "event_date"
 RAW_COLUMNS = (*RAW_KEY, PARTITION_COLUMN)
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def write_raw_table(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -81,3 +85,61 @@ def upsert_raw_events(events: DataFrame, path: str) -> None:
         write_raw_table(fresh, path, mode="append")
     finally:
         new_rows.unpersist()
+
+
+def _files_per_date(spark, path: str) -> dict[dt.date, Row]:
+    """Per event date in the table: ``events``, data ``files`` and their ``bytes``.
+
+    Reads no column data. The result has one row per calendar date.
+    """
+    files = (
+        spark.read.schema(RAW_TABLE)
+        .parquet(path)
+        .groupBy(PARTITION_COLUMN, "_metadata.file_path", "_metadata.file_size")
+        .agg(F.count("*").alias("events"))
+    )
+    dates = files.groupBy(PARTITION_COLUMN).agg(
+        F.sum("events").alias("events"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+    )
+    return {row[PARTITION_COLUMN]: row for row in dates.collect()}
+
+
+def _merge_files(spark, path: str, wanted: dict[dt.date, int]) -> None:
+    """Rewrites the given dates in at most the wanted number of files each.
+
+    All new files are written aside first; the commit then exchanges one date folder after another,
+    and other dates stay as they are.
+    """
+    files = spark.createDataFrame(list(wanted.items()), f"{PARTITION_COLUMN} DATE, files INT")
+    rows = spark.read.schema(RAW_TABLE).parquet(path).where(F.col(PARTITION_COLUMN).isin(*wanted))
+    file = F.pmod(F.xxhash64(*RAW_KEY), F.col("files"))
+    (
+        rows.join(F.broadcast(files), PARTITION_COLUMN)
+        .repartition(sum(wanted.values()), PARTITION_COLUMN, file)
+        .select(*RAW_COLUMNS)
+        .sortWithinPartitions(PARTITION_COLUMN, "timestamp")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(path)
+    )
+
+
+def compact_raw_table(spark, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merges the small files that appends leave in the raw table; its rows stay the same.
+
+    A date is rewritten only if it has more files than its size needs, so a second run rewrites
+    nothing. No other writer may be active. Returns ``event_date``, ``events``, ``files_before`` and
+    ``files_after`` for every date. Should the commit itself be cut off, the one date folder it was
+    exchanging is found complete in the table's ``.spark-staging`` folder.
+    """
+    before = after = _files_per_date(spark, path)
+    needed = lambda date: max(1, math.ceil(date.bytes / target_bytes))
+    # Merged files can be smaller together than before, which may allow for another merge.
+    while wanted := {day: needed(date) for day, date in after.items() if date.files > needed(date)}:
+        _merge_files(spark, path, wanted)
+        after = _files_per_date(spark, path)
+    return spark.createDataFrame(
+        [(day, date.events, before[day].files, date.files) for day, date in after.items()],
+        f"{PARTITION_COLUMN} DATE, events BIGINT, files_before BIGINT, files_after BIGINT",
+    )
