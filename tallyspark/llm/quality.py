@@ -19,6 +19,8 @@ from tallyspark.llm.mixing import BITS, budget_thresholds
 from tallyspark.llm.tables import kept, read
 
 BUCKETS = 1 << 16
+#: Documents labelled as good that the model of good text is fitted to, about.
+SAMPLE = 20_000
 
 
 def _grams(block: texts.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -82,10 +84,22 @@ def resample(docs: DataFrame, share: float, seed: int = 0) -> DataFrame:
     return rows.select("doc_id", "log_ratio", (F.col("key") < threshold).alias("selected"))
 
 
+def sampled_ids(ids: DataFrame, size: int = SAMPLE) -> DataFrame:
+    """About ``size`` of the distinct ``doc_id`` values, the same ones on every run."""
+    ids = ids.where("doc_id IS NOT NULL").select("doc_id").distinct()
+    share = min(1.0, size / max(1, ids.count()))
+    return ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.lit(int(share * (1 << 40))))
+
+
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, drawn towards those labelled as good, as many as the labels call good."""
+    """All documents, drawn towards those labelled as good, as many as the labels call good.
+
+    The model of good text learns from about ``SAMPLE`` labelled documents, that of all text from
+    every document.
+    """
     labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     share = labels.agg(F.avg(F.coalesce("quality", F.lit(0)))).first()[0] or 0.0
-    good = F.coalesce(F.col("quality") == 1, F.lit(False)).alias("good")
-    docs = read(spark, data_dir, "documents").join(labels, "doc_id", "left").select("doc_id", "text", good)
-    return resample(docs, share)
+    # The sample's size bounds the broadcast, and no text is shuffled to find its label.
+    good = F.broadcast(sampled_ids(labels.where("quality = 1")).withColumn("good", F.lit(True)))
+    docs = read(spark, data_dir, "documents").join(good, "doc_id", "left")
+    return resample(docs.select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("good")), share)

@@ -196,3 +196,11 @@ def test_resampling_prefers_good_text_and_takes_the_share(spark):
     out = quality.resample(spark.createDataFrame(texts, "doc_id long, text string, good boolean"), 0.5).collect()
     chosen = [r.doc_id for r in out if r.selected]
     assert len(chosen) == 100 and np.mean([i % 2 for i in chosen]) > 0.95
+
+
+def test_sampled_ids_are_about_as_many_as_asked_for(spark):
+    ids = spark.range(5000).withColumnRenamed("id", "doc_id")
+    ids = ids.unionByName(ids).unionByName(spark.createDataFrame([(None,)], "doc_id long"))
+    found = [r.doc_id for r in quality.sampled_ids(ids, 500).collect()]
+    assert len(found) == len(set(found)) and 400 < len(found) < 600 and None not in found
+    assert quality.sampled_ids(ids, 10_000).count() == 5000
