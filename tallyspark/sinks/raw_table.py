@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.raw_table import dedupe_events, with_event_date
 from tallyspark.schemas import RAW_KEY, RAW_TABLE
+from tallyspark.sinks.target import Target
 
 PARTITION_COLUMN = "event_date"
 RAW_COLUMNS = (*RAW_KEY, PARTITION_COLUMN)
@@ -70,19 +71,29 @@ def _rows_to_compare(new_rows: DataFrame, existing: DataFrame) -> DataFrame | No
     )
 
 
-def upsert_raw_events(events: DataFrame, path: str) -> None:
-    """Adds events to the raw table at ``path``; a key already present adds no row.
+def upsert_raw_events(events: DataFrame, destination: str | Target) -> None:
+    """Adds events to the raw table; a key already present adds no row.
 
-    ``events`` carries user_id, interaction_type, item_id and the full-precision event time.
+    ``events`` carries user_id, interaction_type, item_id and the full-precision event time. The
+    table is a path or a catalog table, partitioned by event date. A store behind a connector must
+    itself hold one row per key, as key-value stores do: it gets each batch's distinct events.
     """
     spark = events.sparkSession
+    table = destination.table if isinstance(destination, Target) else None
+    if isinstance(destination, Target) and not table:
+        destination.write(dedupe_events(events))
+        return
+    stored = spark.table(table) if table else _existing_rows(spark, destination)
     new_rows = with_event_date(dedupe_events(events)).persist()
     try:
-        existing = _rows_to_compare(new_rows, _existing_rows(spark, path))
+        existing = _rows_to_compare(new_rows, stored)
         if existing is None:
             return
         fresh = new_rows.join(existing, on=[*RAW_KEY, PARTITION_COLUMN], how="left_anti")
-        write_raw_table(fresh, path, mode="append")
+        if table:
+            destination.write(fresh.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, "timestamp"))
+        else:
+            write_raw_table(fresh, destination, mode="append")
     finally:
         new_rows.unpersist()
 

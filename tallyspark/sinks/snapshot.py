@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyspark.sinks.target import Target
 
-def replace_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Truncates and rewrites the snapshot table at ``path``: no earlier row survives.
 
-    Safe to repeat with the same snapshot. Readers can briefly see an empty table, as with a
-    truncate-and-insert in the serving store.
+def replace_snapshot(snapshot: DataFrame, destination: str | Target) -> None:
+    """Truncates and rewrites the snapshot: a Parquet table at a path, or a serving store's table.
+
+    No earlier row survives. Safe to repeat with the same snapshot. Readers can briefly see an empty
+    table, as with a truncate-and-insert in the serving store.
     """
-    snapshot.write.mode("overwrite").parquet(path)
+    if isinstance(destination, Target):
+        destination.write(snapshot, overwrite=True)
+    else:
+        snapshot.write.mode("overwrite").parquet(destination)

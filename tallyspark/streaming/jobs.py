@@ -22,8 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions.events import scaled_average
 from tallyspark.operators.messages import POSITION, classify_messages, parse_with_ingest_time
+from tallyspark.operators.snapshots import conform_aggregates
 from tallyspark.sinks.raw_table import upsert_raw_events
 from tallyspark.sinks.snapshot import replace_snapshot
+from tallyspark.sinks.target import Target
 
 ARCHIVE_TRIGGER = "5 seconds"
 
@@ -74,23 +76,25 @@ def start_raw_upsert_query(
 
 def start_append_query(
     rows: DataFrame,
-    table_path: str,
+    destination: str | Target,
     checkpoint: str,
     name: str,
     trigger: str | None = None,
     available_now: bool = False,
     fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Appends rows to a file table (Parquet, or ``fmt`` such as json); the file sink's log
-    makes each batch land exactly once."""
-    writer = (
-        rows.writeStream.queryName(name)
-        .format(fmt)
-        .outputMode("append")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, trigger, available_now).start()
+    """Appends rows to a file table (Parquet, or ``fmt`` such as json), a catalog table or a store.
+
+    Spark's log of written files makes each batch land in file tables exactly once. What a store
+    behind a connector does with a replayed batch is up to the connector.
+    """
+    writer = rows.writeStream.queryName(name).outputMode("append").option("checkpointLocation", checkpoint)
+    writer = _trigger(writer, trigger, available_now)
+    if not isinstance(destination, Target):
+        return writer.format(fmt).option("path", destination).start()
+    if destination.table:
+        return writer.toTable(destination.table)
+    return writer.format(destination.fmt).options(**destination.options).start()
 
 
 def supervise(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
@@ -130,11 +134,14 @@ def drain(spark: SparkSession, queries: list[StreamingQuery]) -> None:
 
 @dataclass(frozen=True)
 class FanoutTables:
-    """Where the deployed job keeps its outputs and checkpoints."""
+    """Where the deployed job keeps its outputs and checkpoints.
+
+    Snapshots and raw table are paths of Parquet tables, or tables of a serving store.
+    """
 
-    user_snapshot: str
-    item_snapshot: str
-    raw_table: str
+    user_snapshot: str | Target
+    item_snapshot: str | Target
+    raw_table: str | Target
     quarantine: str
     checkpoint_root: str
 
@@ -158,22 +165,27 @@ def counts_per_key(events: DataFrame, keys: tuple[str, ...] = COUNT_KEYS) -> Dat
     return keyed.groupBy("key_kind", "key").agg(F.count(F.lit(1)).alias("total_interactions"))
 
 
-def replace_key_snapshots(batch: DataFrame, paths: dict[str, str], divisor: float = 1) -> None:
-    """Replaces each key's snapshot table with its rows of a complete-mode count batch."""
+def replace_key_snapshots(batch: DataFrame, destinations: dict[str, str | Target], divisor: float = 1) -> None:
+    """Replaces each key's snapshot table with its rows of a complete-mode count batch.
+
+    A serving store gets them in its own form, with the key as text.
+    """
     batch.persist()
     try:
-        for key, path in paths.items():
+        for key, destination in destinations.items():
             rows = batch.filter(F.col("key_kind") == key).select(
                 F.col("key").alias(key),
                 "total_interactions",
                 scaled_average(F.col("total_interactions"), divisor).alias("average_interactions"),
             )
-            replace_snapshot(rows, path)
+            if isinstance(destination, Target):
+                rows = conform_aggregates(rows, key)
+            replace_snapshot(rows, destination)
     finally:
         batch.unpersist()
 
 
-def store_classified_batch(batch: DataFrame, batch_id: int, raw_path: str, quarantine_path: str) -> None:
+def store_classified_batch(batch: DataFrame, batch_id: int, raw_table: str | Target, quarantine_path: str) -> None:
     """Writes one micro-batch of classified messages: rejects to the quarantine, valid events
     upserted into the raw table. Both writes are idempotent, so a replayed batch changes nothing:
     the batch's quarantine folder is overwritten and the upsert skips keys already present."""
@@ -183,7 +195,7 @@ def store_classified_batch(batch: DataFrame, batch_id: int, raw_path: str, quara
         rejected = slim.filter(~F.col("valid")).select(*POSITION, "payload", "ingest_timestamp")
         rejected.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch={batch_id}")
         valid = slim.filter(F.col("valid")).select("user_id", "interaction_type", "item_id", "timestamp")
-        upsert_raw_events(valid, raw_path)
+        upsert_raw_events(valid, raw_table)
     finally:
         slim.unpersist()
 
@@ -227,18 +239,19 @@ def start_interaction_fanout(
 
 def start_interaction_archive(
     log_stream: DataFrame,
-    archive_path: str,
+    archive: str | Target,
     checkpoint: str,
     trigger: str | None = ARCHIVE_TRIGGER,
     fmt: str = "parquet",
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Starts the archive job: every message, readable or not, appended with its broker time.
 
-    ``archive_path`` is required; ``fmt`` chooses the document format (``json`` writes one JSON
-    document per line).
+    ``archive`` is a path, whose document format is ``fmt`` (``json`` writes one JSON document per
+    line), or a store's table.
     """
     docs = parse_with_ingest_time(log_stream)
-    return start_append_query(docs, archive_path, checkpoint, "interaction_archive", trigger, fmt=fmt)
+    return start_append_query(docs, archive, checkpoint, "interaction_archive", trigger, available_now, fmt)
 
 
 def hourly_item_counts(events: DataFrame) -> DataFrame:
