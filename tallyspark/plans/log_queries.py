@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import counts as C
-from tallyspark.operators import log_reports, messages, raw_table, sessions, sketches, snapshots
+from tallyspark.operators import log_reports, messages, raw_table, recommendations, sessions, sketches, snapshots
 from tallyspark.session import use_utc
 from tallyspark.sources import tables as T
 
@@ -239,3 +239,8 @@ def snapshot_drift_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: users who viewed, then clicked, then purchased it."""
     return C.purchase_funnel(_events(spark, data_dir))
+
+
+def item_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items that suit each user best among those new to them."""
+    return recommendations.recommend_items(_events(spark, data_dir))
