@@ -14,8 +14,8 @@ most significant first, and a group with a single document needs no further digi
    holds are left, and their windows are compared whole.
 
 Equal entries of one batch are reduced to the smallest document before they are dealt out, so a
-passage found everywhere adds one entry per batch. Digits are hashes: 64 bits for the first and
-third, 32 for the second within an equal first.
+passage found everywhere adds one entry per batch. Digits are hashes of 64 bits. The text on either
+side of a stretch has only 16, since whole windows are compared after it.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ STRETCH = 12
 BUCKET_BYTES, LEAST_BUCKETS = 1 << 24, 256
 
 _ENTRIES = (
-    "bucket int, digits array<long>, covers array<long>, docs array<long>, places array<long>,"
-    " found_docs array<long>, found_places array<long>"
+    "bucket int, digits array<long>, covers array<long>, sides array<int>, docs array<long>,"
+    " places array<long>, found_docs array<long>, found_places array<long>"
 )
 #: A place packs where the first of an entry's windows starts, and how many follow it. In between,
 #: until entries are sorted, it also has the distance to the entry's stretch.
@@ -53,11 +53,11 @@ def _units(block: texts.Block, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _entries(symbols: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Digit, cover, text index, first window and further windows of each entry of a block."""
+    """Digit, cover, sides, text index and place of each entry of a block."""
     stretches = width - STRETCH + 1
     n = len(symbols) - width + 1
     if n <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     spans = texts.Spans(symbols)
     at = np.arange(len(symbols) - STRETCH + 1)
     digits = spans.hash(at, at + STRETCH)
@@ -72,7 +72,7 @@ def _entries(symbols: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.n
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     valid = np.flatnonzero(owner[:n] == owner[width - 1 :])
     if not len(valid):
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     low = (lowest[valid] & mask).astype(np.int64)
     chosen = valid + ((low - valid) & int(mask))
     new = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
@@ -83,11 +83,10 @@ def _entries(symbols: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.n
     half = stretches // 2
     before = spans.hash(np.maximum(at - half, offsets[text]), at)
     after = spans.hash(at + STRETCH, np.minimum(at + STRETCH + half, offsets[text + 1]))
-    # From the left: 32 bits for all the text the windows cover, 16 each for the text on either side.
-    covers = spans.hash(first, first + more + width) >> np.uint64(32) << np.uint64(32)
-    covers |= before >> np.uint64(48) << np.uint64(16) | after >> np.uint64(48)
+    covers = spans.hash(first, first + more + width)
+    sides = before >> np.uint64(48) << np.uint64(16) | after >> np.uint64(48)
     place = (first - offsets[text] << _COUNT_BITS | at - first) << _COUNT_BITS | more
-    return digits[at], covers, text, place
+    return digits[at], covers, sides, text, place
 
 
 def _deal(buckets: int, width: int, by_word: bool) -> Callable:
@@ -96,20 +95,21 @@ def _deal(buckets: int, width: int, by_word: bool) -> Callable:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             parts = []
             for block in texts.blocks(batch.column("text")):
-                digits, covers, owner, place = _entries(*_units(block, by_word), width)
-                parts.append(
-                    (digits.astype(np.uint64), covers.astype(np.uint64), ids[block.first + owner], place)
-                )
+                digits, covers, sides, owner, place = _entries(*_units(block, by_word), width)
+                digits, covers, sides = digits.astype(np.uint64), covers.astype(np.uint64), sides.astype(np.uint32)
+                parts.append((digits, covers, sides, ids[block.first + owner], place))
             if not parts:
                 continue
-            digits, covers, docs, places = (np.concatenate(p) for p in zip(*parts))
+            digits, covers, sides, docs, places = (np.concatenate(p) for p in zip(*parts))
             bucket = (digits >> np.uint64(32)) % np.uint64(buckets)
-            order = np.lexsort((docs, covers >> np.uint64(32), digits, bucket))
-            bucket, digits, covers, docs, places = (x[order] for x in (bucket, digits, covers, docs, places))
+            order = np.lexsort((docs, covers, digits, bucket))
+            bucket, digits, covers, sides, docs, places = (
+                x[order] for x in (bucket, digits, covers, sides, docs, places)
+            )
             if not len(digits):
                 continue
             new = np.ones(len(digits), bool)
-            new[1:] = (digits[1:] != digits[:-1]) | (covers[1:] ^ covers[:-1] >= np.uint64(1 << 32))
+            new[1:] = (digits[1:] != digits[:-1]) | (covers[1:] != covers[:-1])
             smallest = docs[new][np.cumsum(new) - 1]
             later = docs > smallest
             keys = np.unique(bucket)
@@ -117,6 +117,7 @@ def _deal(buckets: int, width: int, by_word: bool) -> Callable:
             for values, chosen in (
                 (digits.view(np.int64), ~later),
                 (covers.view(np.int64), ~later),
+                (sides.view(np.int32), ~later),
                 (docs, ~later),
                 (places, ~later),
                 (docs, later),
@@ -143,17 +144,18 @@ def _in_several(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def _sort_bucket(table: pa.Table, half: int) -> pa.Table:
     """Places found to repeat an earlier document (``digit`` null), and those still to compare."""
     flat = lambda name: table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    digits, covers, docs, places = (flat(c) for c in ("digits", "covers", "docs", "places"))
-    order = np.lexsort((docs, covers >> 32, digits))
-    digits, covers, docs, places = digits[order], covers[order], docs[order], places[order]
+    names = ("digits", "covers", "sides", "docs", "places")
+    digits, covers, sides, docs, places = (flat(c) for c in names)
+    order = np.lexsort((docs, covers, digits))
+    digits, covers, sides, docs, places = (x[order] for x in (digits, covers, sides, docs, places))
     new_group = np.append(True, digits[1:] != digits[:-1])[: len(digits)]
-    new = new_group | np.append(True, covers[1:] >> 32 != covers[:-1] >> 32)[: len(digits)]
+    new = new_group | np.append(True, covers[1:] != covers[:-1])[: len(digits)]
     done = docs > docs[new][np.cumsum(new) - 1]
     # Of equal entries the smallest document stands for all; it may share windows with other entries.
     rest = np.flatnonzero(~done)
     group = np.cumsum(new_group)[rest] << 16
-    before = _in_several(group | covers[rest] >> 16 & 0xFFFF, docs[rest])
-    after = _in_several(group | covers[rest] & 0xFFFF, docs[rest])
+    before = _in_several(group | sides[rest] >> 16 & 0xFFFF, docs[rest])
+    after = _in_several(group | sides[rest] & 0xFFFF, docs[rest])
     rest, before, after = (x[before | after] for x in (rest, before, after))
     # Windows with less than half of their other text on the shared side can't be shared.
     first, to_stretch, more = _unpack(places[rest])

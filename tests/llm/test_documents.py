@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,15 @@ def test_repeated_bytes_equal_a_scan_of_all_strings(spark, rows, tmp_path):
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_a_common_phrase_in_different_surroundings_is_no_repeat(spark):
+    # So many that some texts would agree in a hash of 32 bits.
+    around = np.random.default_rng(7).integers(97, 123, (300_000, 16), np.uint8).tobytes().decode()
+    phrase = "".join(draw.choices("ABCDEFGHIJ", k=34))
+    texts = {around[i : i + 8] + phrase + around[i + 8 : i + 16] for i in range(0, len(around), 16)}
+    docs = spark.createDataFrame(pd.DataFrame({"doc_id": range(len(texts)), "text": sorted(texts)}))
+    assert repeated_passages.repeated_places(docs).count() == 0
+
+
 def test_repeated_passages_stay_in_the_first_document(docs, rows):
     out = {r.doc_id: r for r in repeated_passages.drop_repeated_passages(docs).collect()}
     first, *later = [r for r in rows if r[0] in range(23, 27)]
