@@ -3,8 +3,12 @@
 A text is a vector of hashed byte n-grams (one to three bytes, letters only, case ignored), weighted
 by term frequency and inverse document frequency and scaled to length one. Every language has
 several centroids, found by clustering its documents, since one language may come in several styles.
-A text gets the language of the centroid with the highest cosine, and is rejected if it lies
-farther from that centroid than anything its language was learned from.
+A text gets the language of the centroid with the highest cosine, and is rejected if it fits that
+centroid much worse than most texts the centroid was learned from. The fit is the cosine as a
+part of the highest one that so few n-grams can reach, since short texts are far from any centroid.
+
+Labelled texts may be odd ones. Those far from all others make no centroid, and a centroid's limit
+comes from a quantile of its members' fits, which single texts don't move.
 """
 
 from __future__ import annotations
@@ -25,8 +29,10 @@ DIMENSIONS = 4096
 CLUSTERS = 4
 #: Documents per language that the centroids are fitted to, about; document frequencies use all.
 SAMPLE = 1000
-#: A text is rejected below this part of the lowest cosine that a learned text has.
-MARGIN = 0.5
+#: A cluster has this part of its language's texts at least, and this many.
+LEAST_SHARE, LEAST_MEMBERS = 0.01, 5
+#: A text is rejected below this part of the fit that all but this share (``LOW``) of a centroid's texts reach.
+MARGIN, LOW = 0.45, 0.25
 
 UNKNOWN = "und"
 _LETTER = np.zeros(256, np.uint64)
@@ -76,8 +82,8 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     )
 
 
-def _clusters(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means: centroids, and the lowest cosine of each one's members."""
+def _k_means(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spherical k-means: centroids, and the nearest one of each vector."""
     centres = vectors[:1]
     while len(centres) < min(k, len(vectors)):  # start from texts far from all centroids so far
         centres = np.vstack([centres, vectors[np.argmin((vectors @ centres.T).max(axis=1))]])
@@ -86,10 +92,33 @@ def _clusters(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         sums = np.stack([vectors[nearest == i].sum(axis=0) for i in range(len(centres))])
         sizes = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(sizes > 0, sums / np.maximum(sizes, 1e-9), centres)
-    cosines = vectors @ centres.T
-    nearest = cosines.argmax(axis=1)
-    floors = [cosines[nearest == i, i].min(initial=1) for i in range(len(centres))]
-    return centres, np.array(floors)
+    return centres, (vectors @ centres.T).argmax(axis=1)
+
+
+def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
+    """Centroids of clusters with enough members; texts in smaller ones are set aside as odd."""
+    least = max(LEAST_MEMBERS, LEAST_SHARE * len(vectors))
+    for _ in range(10):
+        centres, nearest = _k_means(vectors, k)
+        members = np.bincount(nearest, minlength=len(centres))
+        large = members >= min(least, members.max(initial=0))
+        if large.all():
+            break
+        vectors = vectors[large[nearest]]
+    return centres[large]
+
+
+def _reach(centres: np.ndarray) -> np.ndarray:
+    """The highest cosine with each centroid that a text of 0, 1, 2, ... different n-grams can have."""
+    squares = np.sort(centres.astype(np.float64) ** 2, axis=1)[:, ::-1]
+    return np.sqrt(np.maximum(np.insert(np.cumsum(squares, axis=1), 0, 1, axis=1), 1e-9))
+
+
+def _nearest(counts: np.ndarray, idf: np.ndarray, centres: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's nearest centroid, its cosine and its fit."""
+    cosines = _vectors(counts, idf) @ centres.T
+    best, highest = cosines.argmax(axis=1), cosines.max(axis=1)
+    return best, highest, highest / reach[best, (counts > 0).sum(axis=1)]
 
 
 def learn_languages(labelled: DataFrame) -> Centroids:
@@ -103,7 +132,10 @@ def learn_languages(labelled: DataFrame) -> Centroids:
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "text"])
         counts = np.vstack([_counts(b) for b in texts.blocks(pa.array(group["text"]))])
-        centres, floors = _clusters(_vectors(counts[counts.any(axis=1)], idf), CLUSTERS)
+        counts = counts[counts.any(axis=1)]
+        centres = _clusters(_vectors(counts, idf), CLUSTERS)
+        best, _, fits = _nearest(counts, idf, centres, _reach(centres))
+        floors = [MARGIN * np.quantile(fits[best == i], LOW) if (best == i).any() else 1.0 for i in range(len(centres))]
         return pd.DataFrame({"lang": group["lang"].iloc[0], "vector": list(centres), "floor": floors})
 
     # One row per language; broadcast, or all texts would be shuffled by language.
@@ -124,10 +156,11 @@ def language_of(text: Column, model: Centroids) -> Column:
     Texts that are null or have no letter get the language ``und``, score 0, and are rejected.
     """
 
+    reach = _reach(model.vectors)
+
     @F.arrow_udf("lang string, score double, accepted boolean")
     def identify(column: pa.Array) -> pa.Array:
         langs, scores, accepted = [], [], []
-        floor = MARGIN * model.floors.min(initial=1)
         for block in texts.blocks(column):
             data = block.data.tobytes()
             lettered = [
@@ -139,11 +172,10 @@ def language_of(text: Column, model: Centroids) -> Column:
                 scores += [0.0] * len(lettered)
                 accepted += [False] * len(lettered)
                 continue
-            cosines = _vectors(_counts(block), model.idf) @ model.vectors.T
-            for known, best, cosine in zip(lettered, cosines.argmax(axis=1), cosines.max(axis=1)):
+            for known, best, cosine, fit in zip(lettered, *_nearest(_counts(block), model.idf, model.vectors, reach)):
                 langs.append(model.languages[best] if known else UNKNOWN)
                 scores.append(min(1.0, max(0.0, float(cosine))) if known else 0.0)
-                accepted.append(bool(known and cosine >= floor))
+                accepted.append(bool(known and fit >= model.floors[best]))
         return pa.StructArray.from_arrays(
             [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())],
             ["lang", "score", "accepted"],

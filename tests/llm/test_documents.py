@@ -149,6 +149,22 @@ def test_languages_are_told_apart_and_odd_texts_rejected(spark, no_docs):
     assert languages.keep_identified(no_docs).count() == 0
 
 
+def test_unknown_languages_and_noise_go_despite_odd_labels(spark):
+    # Made-up languages, each with its own syllables. Some labelled texts are made-up noise.
+    pick = random.Random(3)
+    joined = lambda parts, n: " ".join("".join(pick.choices(parts, k=pick.randint(2, 4))) for _ in range(n))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    *known, unknown = ([a + b for a, b in zip(pick.choices(letters, k=40), pick.choices(letters, k=40))] for _ in range(4))
+    learned = [(i, joined(known[i % 3], pick.randint(5, 150)), "abc"[i % 3]) for i in range(600)]
+    learned += [(600 + i, joined(letters, n), "abc"[i % 3]) for i, n in enumerate([1, 1, 1, 3, 3, 3, 30, 30, 30, 90, 90, 90])]
+    model = languages.learn_languages(spark.createDataFrame(learned, "doc_id long, text string, lang string"))
+    held_out = [(joined(known[i % 3], 10 + i), "abc"[i % 3]) for i in range(90)]
+    held_out += [(joined(parts, 20 + i), None) for i in range(90) for parts in (unknown, letters)]
+    found = spark.createDataFrame(held_out, "text string, lang string").select("lang", languages.language_of(F.col("text"), model).alias("f"))
+    for r in found.collect():
+        assert r.f.accepted == (r.lang is not None) and r.lang in (None, r.f.lang)
+
+
 def test_toxic_words_are_learned(spark):
     # Made-up insults mark the toxic texts.
     texts = [(i, prose(60) + (" vileword foulword " if i % 5 == 0 else " ") + prose(20), int(i % 5 == 0)) for i in range(600)]
