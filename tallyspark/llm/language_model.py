@@ -7,7 +7,9 @@ of the cell's counts. Its state is carried through the whole document.
 
 Counts cover all learning documents. The most frequent words, at most ``FREQUENT``, are looked up
 where a document is read; the others are joined. The network is fitted, by backpropagation through
-windows of ``STEPS`` tokens, to about ``SAMPLE`` learning documents.
+windows of ``STEPS`` tokens, to all learning documents too. About ``SAMPLE`` of them give it a start.
+Then come ``ROUNDS`` rounds, each with its share of the documents: every partition trains a copy on
+its own documents, and the mean of the copies, weighted by their tokens, goes into the next round.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +27,10 @@ from tallyspark.llm import recurrent, texts
 from tallyspark.llm.tables import held_out, kept, read
 
 FREQUENT = 1 << 18
-SAMPLE, EPOCHS = 1500, 2
+SAMPLE, EPOCHS, ROUNDS = 1500, 2, 3
 SIZE, STEPS, ROWS = 24, 32, 64
+#: Copies of the network are added up in so many groups before they are collected.
+SUMS = 32
 #: Cells: the end, frequent words, then words by their last bytes.
 CELLS, GROUP, OWN = 256, 16, 128
 #: Stands for the end of a document among the word hashes.
@@ -92,6 +97,15 @@ def _look_up(hashes: np.ndarray, cells: np.ndarray, keys, counts, own) -> tuple[
     return np.where(known, counts[at], 0), np.where(known, own[at], cells)
 
 
+def _cells(column: pa.Array, keys, counts, own) -> np.ndarray:
+    """The final cells of all texts' tokens, one text after another."""
+    found = [np.zeros(0, np.int64)]
+    for block in texts.blocks(column):
+        hashes, shared, _ = _tokens(block)
+        found.append(_look_up(hashes, shared, keys, counts, own)[1])
+    return np.concatenate(found)
+
+
 def _log_softmax(x: np.ndarray) -> np.ndarray:
     x = x - x.max(axis=1, keepdims=True)
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
@@ -123,12 +137,12 @@ def _predict(states: np.ndarray, cells: np.ndarray, w: dict, slopes: dict | None
     return out
 
 
-def _train(cells: np.ndarray, cell_counts: np.ndarray) -> dict[str, np.ndarray]:
-    """Fits the network to a stream of documents' cells, each document closed by its end."""
+def _start(cell_counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Weights before training: every cell has its share of the tokens."""
     draw = np.random.default_rng(11)
     normal = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
     shares = cell_counts.reshape(-1, GROUP)
-    w = {
+    return {
         "inputs": normal(CELLS, 3 * SIZE),
         "state": normal(SIZE, 3 * SIZE),
         "groups": normal(SIZE, CELLS // GROUP),
@@ -136,24 +150,63 @@ def _train(cells: np.ndarray, cell_counts: np.ndarray) -> dict[str, np.ndarray]:
         "members": normal(CELLS // GROUP, SIZE, GROUP),
         "member_bias": np.log(shares).astype(np.float32),
     }
-    length = len(cells) // ROWS
-    before = np.insert(cells, 0, 0)[: length * ROWS].reshape(ROWS, length).T
-    after = cells[: length * ROWS].reshape(ROWS, length).T
-    steps = recurrent.Adam(w, 0.005)
-    for _ in range(EPOCHS):
-        state = np.zeros((ROWS, SIZE), np.float32)
-        for t in range(0, length - STEPS + 1, STEPS):
-            given, wanted = before[t : t + STEPS], after[t : t + STEPS].ravel()
-            keep, trace, slopes = (given != 0).astype(np.float32), [], {}
-            states = recurrent.run(w["inputs"][given], w["state"], state, keep, trace)
-            _predict(states.reshape(-1, SIZE), wanted, w, slopes)
-            d_states = slopes.pop("states").reshape(states.shape)
-            d_inputs, slopes["state"] = recurrent.back(d_states, w["state"], trace, keep)
-            slopes["inputs"] = np.zeros_like(w["inputs"])
-            np.add.at(slopes["inputs"], given.ravel(), d_inputs.reshape(-1, 3 * SIZE))
-            steps.update({name: slope / len(wanted) for name, slope in slopes.items()})
-            state = states[-1]
-    return w
+
+
+def _train(cells: np.ndarray, steps: recurrent.Adam, rows: int) -> None:
+    """Fits the network once to a stream of documents' cells, each document closed by its end."""
+    if not len(cells):
+        return
+    w = steps.parameters
+    length = -(-len(cells) // rows)
+    before = np.resize(np.insert(cells[:-1], 0, 0), rows * length).reshape(rows, length).T
+    after = np.resize(cells, rows * length).reshape(rows, length).T
+    state = np.zeros((rows, SIZE), np.float32)
+    for t in range(0, length, STEPS):
+        given, wanted = before[t : t + STEPS], after[t : t + STEPS].ravel()
+        keep, trace, slopes = (given != 0).astype(np.float32), [], {}
+        states = recurrent.run(w["inputs"][given], w["state"], state, keep, trace)
+        _predict(states.reshape(-1, SIZE), wanted, w, slopes)
+        d_states = slopes.pop("states").reshape(states.shape)
+        d_inputs, slopes["state"] = recurrent.back(d_states, w["state"], trace, keep)
+        slopes["inputs"] = np.zeros_like(w["inputs"])
+        np.add.at(slopes["inputs"], given.ravel(), d_inputs.reshape(-1, 3 * SIZE))
+        steps.update({name: slope / len(wanted) for name, slope in slopes.items()})
+        state = states[-1]
+
+
+def _train_copy(model: Model):
+    """Trains a copy of the network on a partition's texts; gives its weights times its tokens."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps, tokens = recurrent.Adam({k: v.copy() for k, v in model.weights.items()}, 0.002), 0
+        for batch in batches:
+            cells = _cells(batch.column("text"), model.keys, model.counts, model.cells)
+            # Few rows where there is little text, so that it still makes several steps.
+            _train(cells, steps, min(4 * ROWS, max(8, len(cells) // (32 * STEPS))))
+            tokens += len(cells)
+        if tokens:
+            flat = np.concatenate([v.ravel() for v in steps.parameters.values()]).astype(np.float64) * tokens
+            yield pa.RecordBatch.from_arrays([pa.array([tokens]), texts.lists(flat, np.array([0, len(flat)]))], ["tokens", "weights"])
+
+    return run
+
+
+def _add_up(copies: pd.DataFrame) -> pd.DataFrame:
+    copies = copies.sort_values("part")
+    return pd.DataFrame({"tokens": [copies["tokens"].sum()], "weights": [np.sum(np.stack(copies["weights"]), axis=0)]})
+
+
+def _train_round(docs: DataFrame, model: Model) -> dict[str, np.ndarray]:
+    """The mean of the copies that the partitions of ``docs`` train."""
+    copies = docs.select("text").mapInArrow(_train_copy(model), "tokens long, weights array<double>")
+    copies = copies.withColumn("part", F.spark_partition_id())
+    sums = copies.groupBy(F.col("part") % SUMS).applyInPandas(_add_up, "tokens long, weights array<double>").toPandas()
+    if not len(sums):
+        return model.weights
+    mean = np.sum(np.stack(sums.sort_values("tokens")["weights"]), axis=0) / sums["tokens"].sum()
+    edges = np.cumsum([v.size for v in model.weights.values()])[:-1]
+    parts = np.split(mean.astype(np.float32), edges)
+    return {k: part.reshape(v.shape) for (k, v), part in zip(model.weights.items(), parts)}
 
 
 def _document_logs(cells: np.ndarray, offsets: np.ndarray, w: dict) -> np.ndarray:
@@ -199,12 +252,13 @@ def learn_language_model(docs: DataFrame) -> tuple[Model, DataFrame]:
     share = min(1.0, SAMPLE / max(1, docs.count()))
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20))
     sample = docs.select("text", place.alias("place")).where(F.col("place") < share * (1 << 20)).toArrow().sort_by("place")
-    stream = [np.zeros(0, np.int64)]
-    for block in texts.blocks(sample["text"]):
-        hashes, shared, _ = _tokens(block)
-        stream.append(_look_up(hashes, shared, keys, n, own)[1])
-    weights = _train(np.concatenate(stream), sums)
-    return Model(total, distinct, keys, n, own, sums, weights), counts.where(F.col("n") < least).select("word", "n")
+    steps = recurrent.Adam(_start(sums), 0.005)
+    for _ in range(EPOCHS):
+        _train(_cells(sample["text"], keys, n, own), steps, ROWS)
+    model = Model(total, distinct, keys, n, own, sums, steps.parameters)
+    for i in range(ROUNDS):
+        model = model._replace(weights=_train_round(docs.where(F.pmod(place, F.lit(ROUNDS)) == i), model))
+    return model, counts.where(F.col("n") < least).select("word", "n")
 
 
 def _score(model: Model):

@@ -193,6 +193,16 @@ def test_base_scores_equal_counts_and_the_model_beats_them(docs):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_the_network_learns_from_documents_outside_its_first_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SAMPLE", 0)
+    # Every word has one successor, which word counts can't tell.
+    text = lambda i: " ".join(VOCABULARY[(i + j) % 40] for j in range(60))
+    docs = spark.createDataFrame([(i, i % 5 == 1, text(i)) for i in range(2000)], "doc_id long, held_out boolean, text string")
+    scored = language_model.score_documents(docs, *language_model.learn_language_model(docs.where("NOT held_out")))
+    gain = scored.where("held_out").agg(F.avg((F.col("score") - F.col("base_score")) / F.col("n_tokens"))).first()[0]
+    assert gain > 0.05
+
+
 def test_top_k_equals_all_scores(spark):
     values = np.random.default_rng(3).normal(size=(300, 8)).round(1)
     rows = [(i, v.tolist()) for i, v in enumerate(values)] + [(300, None), (301, [None] * 8), (302, [float("nan")] * 8), (None, [1.0] * 8)]
