@@ -3,7 +3,8 @@
 An item may occur with up to a twentieth of its characters inserted, deleted or replaced. It is cut
 into one piece more than that number of edits, so an occurrence leaves at least one piece intact.
 One automaton finds all pieces of all items in a text; around each hit the edit distance decides,
-computed bit-parallel (Myers 1999). Case and the amount of white space don't matter.
+computed bit-parallel (Myers 1999). Case and the amount of white space don't matter. A short item
+must occur exactly, and not within longer words.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.tables import read
 
 EDIT_RATE = 0.05
-#: Shorter items say nothing about where a text comes from, and are ignored.
+#: Shorter items are found only as they are, since an edit could make another text of them.
 MIN_CHARS = 32
 #: Characters of items that one pass over the documents looks for; more items take more passes.
 PASS_CHARS = 4_000_000
@@ -52,6 +53,11 @@ def edit_distance_within(pattern: str, text: str) -> int:
     return best
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether neither end of a stretch lies within a word."""
+    return not any(0 < i < len(text) and text[i - 1].isalnum() and text[i].isalnum() for i in (start, end))
+
+
 class Finder:
     """Looks for items (id and text) in texts."""
 
@@ -60,9 +66,9 @@ class Finder:
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             text = normal(text or "")
-            if len(text) < MIN_CHARS:
+            if not any(map(str.isalnum, text)):
                 continue
-            edits = int(len(text) * EDIT_RATE)
+            edits = int(len(text) * EDIT_RATE) if len(text) >= MIN_CHARS else 0
             cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
             for start, end in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[start:end], []).append((len(self.items), start))
@@ -85,6 +91,10 @@ class Finder:
         found = []
         for item, starts in begins.items():
             item_id, pattern, edits = self.items[item]
+            if len(pattern) < MIN_CHARS:
+                if any(whole_words(text, start, start + len(pattern)) for start in starts):
+                    found.append({"item_id": item_id, "distance": 0})
+                continue
             best, done = edits + 1, -1
             for start in sorted(starts):
                 if start + edits <= done and best == 0:

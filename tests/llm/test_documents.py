@@ -135,6 +135,12 @@ def test_benchmark_items_are_found_despite_small_edits(spark, docs, rows):
     assert {r[0] for r in rows} - left == {5}
 
 
+def test_short_benchmark_items_are_found_as_whole_words():
+    finder = decontamination.Finder([(1, "Who wrote Emma?"), (2, "cat"), (3, "?!"), (4, " "), (5, "Who wrote Emmy?")])
+    assert finder.find("Concatenate: who  wrote Emma?!") == [{"item_id": 1, "distance": 0}]
+    assert [f["item_id"] for f in finder.find("concatenate a cat.")] == [2]
+
+
 def test_languages_are_told_apart_and_odd_texts_rejected(spark, no_docs):
     # Made-up languages over different letters.
     word = lambda letters: "".join(draw.choices(letters, k=5))
