@@ -4,11 +4,11 @@ A document's set holds its distinct word shingles. Two documents are linked if t
 Jaccard similarity reaches a percentage; groups are the connected components of the links.
 
 1. Documents with equal sets form one class; only classes are compared.
-2. A signature has ``COORDINATES`` minima. A linked pair agrees in at least ``MATCHES`` of them
-   (it misses that with a probability below 1e-6 at a similarity of 0.85, about 4e-5 at 0.8 for a
-   pair exactly at the threshold, for which ``signature_size`` takes more coordinates).
+2. A signature has some minima as coordinates. A linked pair agrees in a number of them that
+   ``signature_size`` derives from the percentage; a pair exactly at the threshold misses it with a
+   probability of at most ``MISS``.
 3. Each class is posted under its coordinate values, rarest first. Values that no other class has
-   are skipped, classes left with fewer than ``MATCHES`` shared values have no partner, and of the
+   are skipped, classes left with fewer shared values than that have no partner, and of the
    others only the prefix that a partner can't miss entirely is posted.
 4. Within a posting list every class meets one hub, the class with the most shared values. Only
    where classes of a list still lie in different groups are further pairs made, and only if the
@@ -21,6 +21,7 @@ No step emits all pairs of a group, and no group meets in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,20 @@ from tallyspark.llm.components import connected_components
 from tallyspark.llm.tables import kept, read
 
 
+#: The highest probability that a linked pair is missed.
+MISS = 1e-6
+
+
 def signature_size(percent: int) -> tuple[int, int]:
     """Coordinates of a signature, and how many of them a linked pair has in common at least."""
-    return (32, 16) if percent >= 85 else (40, 18)
+    n, p = 32 if percent >= 85 else 40, percent / 100
+    matches, missed = 0, (1 - p) ** n
+    while missed <= MISS and matches < n:
+        matches += 1
+        missed += comb(n, matches) * p**matches * (1 - p) ** (n - matches)
+    if not matches:
+        raise ValueError(f"signatures can't find pairs with a similarity of only {percent} %")
+    return n, matches
 
 
 def _multipliers(n: int) -> np.ndarray:

@@ -53,7 +53,7 @@ def shingle_set(text, n):
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-@pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
+@pytest.mark.parametrize("words, percent", [(3, 85), (5, 80), (3, 50)])
 def test_near_duplicate_groups_equal_all_pairs(docs, rows, words, percent):
     sets = {r[0]: shingle_set(r[1], words) for r in rows}
     least = {i: i for i in sets}
@@ -69,6 +69,12 @@ def test_near_duplicate_groups_equal_all_pairs(docs, rows, words, percent):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), least[r.doc_id], least[r.doc_id] == r.doc_id)
 
 
+def test_required_matches_follow_from_the_similarity():
+    assert [near_duplicates.signature_size(p) for p in (85, 80, 60, 50)] == [(32, 16), (40, 18), (40, 9), (40, 6)]
+    with pytest.raises(ValueError):
+        near_duplicates.signature_size(20)
+
+
 def test_repeated_bytes_equal_a_scan_of_all_strings(spark, rows, tmp_path):
     spark.createDataFrame(rows, SCHEMA).repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r for r in repeated_passages.repeated_bytes(spark, str(tmp_path)).collect()}
