@@ -26,6 +26,8 @@ from tallyspark.llm import texts
 from tallyspark.llm.tables import held_out, read
 
 DIMENSIONS = 4096
+#: Texts counted at once: a row of counts takes 48 KB, however short its text is.
+TEXTS = 256
 CLUSTERS = 4
 #: Documents per language that the centroids are fitted to, about; document frequencies use all.
 SAMPLE = 1000
@@ -74,7 +76,7 @@ def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, docs = np.zeros(DIMENSIONS, np.int64), 0
     for batch in batches:
-        for block in texts.blocks(batch.column("text")):
+        for block in texts.blocks(batch.column("text"), most=TEXTS):
             total += (_counts(block) > 0).sum(axis=0)
             docs += block.last - block.first
     yield pa.RecordBatch.from_arrays(
@@ -131,7 +133,7 @@ def learn_languages(labelled: DataFrame) -> Centroids:
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "text"])
-        counts = np.vstack([_counts(b) for b in texts.blocks(pa.array(group["text"]))])
+        counts = np.vstack([_counts(b) for b in texts.blocks(pa.array(group["text"]), most=TEXTS)])
         counts = counts[counts.any(axis=1)]
         centres = _clusters(_vectors(counts, idf), CLUSTERS)
         best, _, fits = _nearest(counts, idf, centres, _reach(centres))
@@ -161,7 +163,7 @@ def language_of(text: Column, model: Centroids) -> Column:
     @F.arrow_udf("lang string, score double, accepted boolean")
     def identify(column: pa.Array) -> pa.Array:
         langs, scores, accepted = [], [], []
-        for block in texts.blocks(column):
+        for block in texts.blocks(column, most=TEXTS):
             data = block.data.tobytes()
             lettered = [
                 any(map(str.isalpha, data[a:b].decode(errors="replace")))
@@ -181,7 +183,8 @@ def language_of(text: Column, model: Centroids) -> Column:
             ["lang", "score", "accepted"],
         )
 
-    return identify(text)
+    # Spark repeats a deterministic function wherever its result is used, filters included.
+    return identify.asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,8 @@ class Block(NamedTuple):
     offsets: np.ndarray
 
 
-def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The texts of an Arrow column (null: empty), in portions of about ``size`` bytes."""
+def blocks(column: pa.Array, size: int = BLOCK_BYTES, most: int | None = None) -> Iterator[Block]:
+    """The texts of an Arrow column (null: empty), in portions of about ``size`` bytes, ``most`` texts each."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -86,7 +86,7 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
     first = 0
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
-        last = min(n, max(last, first + 1))
+        last = min(n, max(last, first + 1), first + (most or n))
         yield Block(first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
@@ -105,10 +105,10 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def words(block: Block) -> Words:
-    """The words of a block; none runs over the end of its text."""
+def words(block: Block, space: np.ndarray = SPACE) -> Words:
+    """The words of a block, parted by the bytes marked in ``space``; none runs over the end of its text."""
     data, offsets = block.data, block.offsets
-    inside = ~SPACE[data]
+    inside = ~space[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.zeros(len(data), bool)

@@ -161,6 +161,11 @@ def test_languages_are_told_apart_and_odd_texts_rejected(spark, no_docs):
     assert languages.keep_identified(no_docs).count() == 0
 
 
+def test_texts_are_scored_once(docs):
+    plan = languages.keep_identified(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_unknown_languages_and_noise_go_despite_odd_labels(spark):
     # Made-up languages, each with its own syllables. Some labelled texts are made-up noise.
     pick = random.Random(3)
