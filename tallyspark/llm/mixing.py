@@ -3,7 +3,8 @@
 A source whose target is below its size keeps the documents whose hash lies under a threshold; one
 whose target is above repeats all its documents as often as they fit and takes the rest by
 threshold. The threshold comes from nested histograms: words are summed by source and hash bucket,
-and only the bucket in which the budget runs out is split further.
+and only the bucket in which the budget runs out is split further. The one document at the threshold is taken
+in part, so that even a source of few large documents meets its target.
 
 Spark brings one row per source to the driver, never more.
 """
@@ -31,6 +32,7 @@ _PLAN = StructType(
         StructField("target", DoubleType()),
         StructField("whole", LongType()),
         StructField("threshold", LongType()),
+        StructField("edge_share", DoubleType()),
     ]
 )
 
@@ -64,7 +66,7 @@ def targets(sizes: Sequence[int], weights: Sequence[float], most: int = MAX_COPI
 
 
 def mixing_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
-    """How each source is mixed: whole repeats, and the hash threshold of the rest.
+    """How each source is mixed: whole repeats, the hash threshold of the rest, and the share taken at it.
 
     ``sized`` has ``source``, ``size`` and ``key`` (see ``document_key``). Weights go to the
     sources in code-point order, null last, repeating.
@@ -79,15 +81,15 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> DataF
         whole = int(target // size) if size else 0
         plan[row["source"]] = (size, target, whole)
     found = budget_thresholds(sized, {name: target - whole * size for name, (size, target, whole) in plan.items()})
-    return spark.createDataFrame([(name, *p, found[name]) for name, p in plan.items()], _PLAN)
+    return spark.createDataFrame([(name, *p, *found[name]) for name, p in plan.items()], _PLAN)
 
 
-def budget_thresholds(sized: DataFrame, budgets: dict[str | None, float]) -> dict[str | None, int]:
-    """For each source the ``key`` below which its rows' sizes add up to its budget, nearly."""
-    plan = {name: [0, float(budget)] for name, budget in budgets.items()}
+def budget_thresholds(sized: DataFrame, budgets: dict[str | None, float]) -> dict[str | None, tuple[int, float]]:
+    """For each source the ``key`` below which its rows fit into its budget, and the share of the rows at it that still fits."""
+    plan = {name: [0, float(budget), 0.0] for name, budget in budgets.items()}
     for shift in range(BITS - DIGIT, -1, -DIGIT):
         _refine(sized, plan, shift)
-    return {name: base for name, (base, _) in plan.items()}
+    return {name: (base, share) for name, (base, _, share) in plan.items()}
 
 
 def _refine(sized: DataFrame, plan: dict, shift: int) -> None:
@@ -95,7 +97,7 @@ def _refine(sized: DataFrame, plan: dict, shift: int) -> None:
     if not plan:
         return
     state = sized.sparkSession.createDataFrame(
-        [(name, *p) for name, p in plan.items()], "plan_source string, base long, budget double"
+        [(name, base, budget) for name, (base, budget, _) in plan.items()], "plan_source string, base long, budget double"
     )
     inside = sized.join(F.broadcast(state), F.col("source").eqNullSafe(F.col("plan_source"))).where(
         (F.col("key") >= F.col("base")) & (F.col("key") < F.col("base") + (1 << (shift + DIGIT)))
@@ -116,16 +118,16 @@ def _refine(sized: DataFrame, plan: dict, shift: int) -> None:
         if name in found:
             bucket, after, size = found[name]
             p[0], p[1] = bucket << shift, p[1] - (after - size)
-            if shift == 0 and p[1] > size / 2:
-                p[0] += 1  # taking the last document comes nearer than leaving it
+            p[2] = p[1] / size
         elif p[1] > 0:
-            p[0], p[1] = p[0] + (1 << (shift + DIGIT)), 0.0
+            p[:] = p[0] + (1 << (shift + DIGIT)), 0.0, 0.0
 
 
-def copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """``rows`` with their source's plan and ``copies``, how often the mix takes each."""
+def take(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``rows`` with their source's plan and ``taken``, how many words the mix takes of each, repeats counted."""
+    share = F.when(F.col("key") < F.col("threshold"), 1.0).when(F.col("key") == F.col("threshold"), F.col("edge_share")).otherwise(0.0)
     return rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("plan_source"))).withColumn(
-        "copies", F.col("whole") + (F.col("key") < F.col("threshold")).cast("long")
+        "taken", F.col("whole") * F.col("size") + F.round(share * F.col("size")).cast("long")
     )
 
 
@@ -141,15 +143,14 @@ def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "sizes",
     )
-    return copies(sized, mixing_plan(sized)).select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
-    )
+    return take(sized, mixing_plan(sized)).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each once, with ``copies``: how often to train on it.
+    """The documents of the mix, each once, with ``taken``: how many of their words to train on.
 
-    Documents that the mix doesn't take are left out. A column named ``copies`` is replaced.
+    ``copies`` tells how often to use a document for that; one document a source may be cut in its last
+    copy. Documents that the mix doesn't take are left out. Columns named ``copies`` or ``taken`` are replaced.
     """
     work = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
@@ -158,5 +159,5 @@ def mix_documents(docs: DataFrame) -> DataFrame:
         document_key("doc_id", "text").alias("key"),
     )
     plan = mixing_plan(kept(work.select("source", "size", "key"), "sizes"))
-    taken = copies(work, plan).where("copies > 0")
-    return taken.select(*(F.col(f"doc.`{c}`") for c in docs.columns if c != "copies"), "copies")
+    taken = take(work, plan).where("taken > 0").withColumn("copies", F.ceil(F.col("taken") / F.col("size")))
+    return taken.select(*(F.col(f"doc.`{c}`") for c in docs.columns if c not in ("copies", "taken")), "copies", "taken")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,22 +20,44 @@ from tallyspark.llm.tables import kept, read
 
 #: How the vocabulary's byte-pair encoding splits a text first.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern means it, in runs too long for its search.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Lengths per block of the two-level running sums.
 BLOCK = 1024
 
 
+class Counter:
+    """Counts tokens by a file of byte-pair ranks."""
+
+    def __init__(self, vocabulary: bytes):
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
+        make = lambda pattern: tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self.encode, self.encode_piece = make(PATTERN).encode_ordinary, make("(?s).+").encode_ordinary
+
+    def count(self, text: str) -> int:
+        """The number of tokens of a whole text.
+
+        A run of white space is one piece of its own, but for its last character if more text follows. The
+        pattern's search fails on very long runs, so these are cut out here.
+        """
+        total, at = 0, 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            total += len(self.encode(text[at : run.start()])) + len(self.encode_piece(text[run.start() : end]))
+            at = end
+        return total + len(self.encode(text[at:]))
+
+
 def token_count(text: Column, vocabulary: bytes) -> Column:
     """The number of tokens of each whole text (null: 0), by a file of byte-pair ranks."""
-    loaded: list[tiktoken.Encoding] = []
+    loaded: list[Counter] = []
 
     @F.arrow_udf("long")
     def count(column: pa.Array) -> pa.Array:
         if not loaded:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
-            loaded.append(tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}))
-        encode = loaded[0].encode_ordinary
-        return pa.array([len(encode(t.as_py() or "")) for t in column], pa.int64())
+            loaded.append(Counter(vocabulary))
+        return pa.array([loaded[0].count(t.as_py() or "") for t in column], pa.int64())
 
     return count(text)
 

@@ -24,6 +24,8 @@ SAMPLE = 12_000
 WINDOW, STRIDE, SIZE = 24, 12, 8
 TABLE_BITS, GRAM = 18, 5
 ROUNDS, EPOCHS = 4, 5
+#: Windows scored at once.
+GROUP = 4096
 TOXIC_FROM = 0.3
 
 
@@ -105,6 +107,16 @@ def _forward(inputs: np.ndarray, at: np.ndarray, w: dict, trace: dict | None = N
     return pooled @ w["out"] + w["base"][0]
 
 
+def _logits(inputs: np.ndarray, at: np.ndarray, w: dict) -> np.ndarray:
+    """The logit of each window, a group of windows at a time: a long text has very many."""
+    out = [np.zeros(0, np.float32)]
+    for i in range(0, len(at), GROUP):
+        group = at[i : i + GROUP]
+        first, last = group[0, 0], group.max() + 1
+        out.append(_forward(inputs[first:last].astype(np.float32), np.where(group < 0, -1, group - first), w))
+    return np.concatenate(out)
+
+
 def _gradients(slope: np.ndarray, w: dict, trace: dict) -> dict:
     both, focus, rows = trace["both"], trace["focus"], trace["rows"]
     out = {"out": trace["pooled"].T @ slope, "base": slope.sum(keepdims=True)}
@@ -184,7 +196,7 @@ def toxicity(text: Column, model: Toxicity) -> Column:
         for block in texts.blocks(column):
             inputs, offsets = _word_inputs(block, model.word_odds, model.gram_odds)
             at, owner = _windows(offsets)
-            logits = _forward(inputs.astype(np.float32), at, model.weights) if len(at) else np.zeros(0)
+            logits = _logits(inputs, at, model.weights)
             highest = texts.per_text(np.maximum, logits, np.searchsorted(owner, np.arange(len(offsets))), -np.inf)
             out.append(recurrent.sigmoid(highest.astype(float)))
         return pa.array(np.concatenate(out) if out else np.zeros(0))

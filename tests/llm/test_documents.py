@@ -1,15 +1,17 @@
 """Document operators against brute force on small, made-up texts, odd rows included."""
 
+import base64
 import hashlib
 import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.llm import decontamination, language_model, languages, mixing, near_duplicates, quality
-from tallyspark.llm import repeated_passages, token_lengths, toxicity, vector_search
+from tallyspark.llm import repeated_passages, texts, token_lengths, toxicity, vector_search
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, plan_source string, places string"
 draw = random.Random(5)
@@ -116,12 +118,21 @@ def test_mix_meets_targets(spark, docs, no_docs):
     assert sum(shares) == pytest.approx(120) and all(s <= 3 * n for s, n in zip(shares, [100, 10, 10]))
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 9).cast("int")).alias("text"), F.when(F.col("id") % 4 > 0, F.lit("a")).alias("source"))
     sized = many.select("source", mixing.word_count("text").alias("size"), mixing.document_key("doc_id", "text").alias("key"))
-    mixed = mixing.copies(sized, mixing.mixing_plan(sized)).groupBy("source").agg(F.first("target").alias("t"), F.sum(F.col("copies") * F.col("size")).alias("n"))
-    assert all(abs(r.n - r.t) <= 8 for r in mixed.collect())
-    assert set(mixing.mix_documents(docs).columns) == {*docs.columns, "copies"}
+    mixed = mixing.take(sized, mixing.mixing_plan(sized)).groupBy("source").agg(F.first("target").alias("t"), F.sum("taken").alias("n"))
+    assert all(abs(r.n - r.t) <= 1 for r in mixed.collect())
+    assert set(mixing.mix_documents(docs).columns) == {*docs.columns, "copies", "taken"}
     assert mixing.mix_documents(no_docs).count() == 0
 
 
+def test_sources_of_one_large_document_meet_their_targets(spark, tmp_path):
+    texts = [(i, "w " * n, source) for i, (n, source) in enumerate([(9000, "a"), (3, "a"), (8000, "b"), (2, "b"), (7000, "c"), (60, None), (60, None)])]
+    spark.createDataFrame(texts, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = mixing.mixed_words(spark, str(tmp_path)).collect()
+    for target in {r.target for r in found}:
+        assert abs(sum(r.taken for r in found if r.target == target) - target) <= 1
+    assert all(0 <= r.taken <= 3 * r["size"] for r in found)
+
+
 def test_edit_distance_equals_dynamic_programming():
     for _ in range(60):
         pattern, text = ("".join(draw.choices("abc", k=draw.randint(*k))) for k in ((1, 12), (0, 25)))
@@ -244,6 +255,25 @@ def test_context_limits_equal_direct_sums(spark):
         assert r.tokens_truncated == sum(min(n, r.context_limit) for n in lengths)
 
 
+def test_long_white_space_is_counted_exactly():
+    pieces = [bytes([i]) for i in range(256)] + [b" " * 2**i for i in range(1, 6)] + [b" a"]
+    counter = token_lengths.Counter(b"\n".join(base64.b64encode(p) + b" %d" % i for i, p in enumerate(pieces)))
+    assert counter.count(" " * 3_200_000) == 100_000
+    for text in (" " * 12_001 + "a b", "a" + " " * 11_000, "x\n" + " \t" * 9000 + "\n?", "a\x1c" + " " * 10_001 + "\u3000é"):
+        assert counter.count(text) == len(counter.encode(text))
+
+
+def test_windows_scored_in_groups_give_the_same_scores(monkeypatch):
+    column = pa.array([prose(n) for n in (3, 900, 40, 2000)] + ["", None])
+    toxic = np.array([0, 1, 0, 1, 0, 0])
+    odds = toxicity._odds(column, toxic)
+    model = toxicity.Toxicity(*odds, toxicity._train(column, toxic, *odds))
+    scores = lambda: [toxicity._logits(inputs, at, model.weights) for block in texts.blocks(column) for inputs, offsets in [toxicity._word_inputs(block, *odds)] for at, _ in [toxicity._windows(offsets)]]
+    whole = scores()
+    monkeypatch.setattr(toxicity, "GROUP", 7)
+    assert np.allclose(np.concatenate(whole), np.concatenate(scores()), atol=1e-5)
+
+
 def test_resampling_prefers_good_text_and_takes_the_share(spark):
     texts = [(i, prose(50) if i % 2 else " ".join(["buy", "now"] * 25 + [prose(3)]), i % 2 == 1 and i % 3 == 0) for i in range(200)]
     out = quality.resample(spark.createDataFrame(texts, "doc_id long, text string, good boolean"), 0.5).collect()
