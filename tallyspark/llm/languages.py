@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import texts
-from tallyspark.llm.tables import held_out, read
+from tallyspark.llm.tables import held_out, read, small_batches
 
 DIMENSIONS = 4096
 #: Texts counted at once: a row of counts takes 48 KB, however short its text is.
@@ -125,6 +125,7 @@ def _nearest(counts: np.ndarray, idf: np.ndarray, centres: np.ndarray, reach: np
 
 def learn_languages(labelled: DataFrame) -> Centroids:
     """Centroids from rows with ``doc_id``, ``text`` and ``lang``; rows without a label are ignored."""
+    small_batches(labelled.sparkSession)
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     rows = labelled.select("text").mapInArrow(_document_frequencies, "place long, n long")
     found = {r["place"]: r["n"] for r in rows.groupBy("place").agg(F.sum("n").alias("n")).collect()}

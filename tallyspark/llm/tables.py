@@ -12,8 +12,23 @@ from tallyspark.session import new_work_dir
 from tallyspark.sources.tables import table_path
 
 
+#: Bytes that go to a Python worker at once, at most; a longer text goes alone.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hands texts to Python in small batches from now on.
+
+    Spark holds a batch several times over, outside its heap, and batches of thousands of long texts
+    take the memory that the sorts and joins of the same executor need.
+    """
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder, whether one file or a folder of files."""
+    small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -23,6 +38,7 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage: later steps don't compute ``df`` again, and a lost executor loses nothing.
     """
     free_shuffles(df.sparkSession)
+    small_batches(df.sparkSession)
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
