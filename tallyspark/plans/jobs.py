@@ -18,11 +18,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.events import utc_date
 from tallyspark.functions.ids import id_from_double
 from tallyspark.operators import messages, raw_table, snapshots
 from tallyspark.operators.counts import user_interaction_counts
 from tallyspark.session import new_work_dir, use_utc
 from tallyspark.sinks import archive as archive_sink
+from tallyspark.sinks import daily_counts
 from tallyspark.sinks.log import publish_events as publish
 from tallyspark.sinks.raw_table import read_raw_table, write_raw_table
 from tallyspark.sinks.raw_table import upsert_raw_events as upsert
@@ -255,3 +257,14 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     ]
     return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def daily_counts_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run per broker day of the log, in order; returns what each run changed."""
+    use_utc(spark)
+    path = f"{new_work_dir(spark, 'daily_counts')}/counts"
+    log = T.interaction_log(spark, data_dir)
+    days = log.select(utc_date(F.col("timestamp")).alias("day")).distinct().where("day IS NOT NULL").orderBy("day")
+    for row in days.collect():
+        daily_counts.add_day(log, row.day, path)
+    return daily_counts.refresh_history(daily_counts.read_daily_counts(spark, path))

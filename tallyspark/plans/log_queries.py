@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import counts as C
-from tallyspark.operators import log_reports, messages, raw_table, recommendations, sessions, sketches, snapshots
-from tallyspark.session import use_utc
+from tallyspark.operators import journeys, log_reports, messages, raw_table, recommendations, sessions, sketches, snapshots
+from tallyspark.session import new_work_dir, use_utc
 from tallyspark.sources import tables as T
 
 
@@ -244,3 +244,15 @@ def item_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten items that suit each user best among those new to them."""
     return recommendations.recommend_items(_events(spark, data_dir))
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with the click that it is credited to."""
+    return journeys.purchase_attribution(_events(spark, data_dir))
+
+
+def returning_users_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate returning and lost users for any two weeks, from one stored sketch a week."""
+    path = f"{new_work_dir(spark, 'week_sketches')}/users"
+    journeys.week_sketches(_events(spark, data_dir)).write.mode("append").parquet(path)
+    return journeys.returning_users(spark.read.parquet(path))

@@ -11,6 +11,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tallyspark.functions.events import kind_whole_number
 from tallyspark.functions.ids import double_names_any, id_from_double, text_names_any
@@ -62,7 +63,9 @@ def restore_serving_store(
     """
     spark = archive.sparkSession
     catalog.create_serving_tables(spark, namespace, location, fmt, options)
-    ids = {name: id_from_double(F.col(name).cast("double")) for name in ("user_id", "item_id")}
+    # Archives written from messages have integer ids; as doubles they would lose digits above 2^53.
+    exact = lambda name: F.col(name) if archive.schema[name].dataType == LongType() else id_from_double(F.col(name).cast("double"))
+    ids = {name: exact(name) for name in ("user_id", "item_id")}
     events = archive.withColumns(ids).select(*EVENT_FIELDS).dropna()
     raw = raw_table.with_event_date(raw_table.dedupe_events(events)).select(*RAW_COLUMNS)
     raw.write.insertInto(f"{namespace}.{catalog.RAW_TABLE}", overwrite=True)

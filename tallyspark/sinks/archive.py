@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.schemas import ARCHIVE
+from tallyspark.sinks.target import Target
 
 
 def document_id(ingest_time: Column, topic: Column, partition: Column, offset: Column, append: str = "") -> Column:
@@ -22,21 +23,23 @@ def document_id(ingest_time: Column, topic: Column, partition: Column, offset: C
     return F.concat(F.substring(seconds, -8, 8), position)
 
 
-def append_documents(docs: DataFrame, location: str) -> None:
-    """Appends documents to the archive at ``location``; existing documents stay untouched.
+def append_documents(docs: DataFrame, archive: str | Target) -> None:
+    """Appends documents to an archive: a Parquet path, or a table of a store. Existing documents stay untouched.
 
     Columns take the types that the archive already stores (its ids may be doubles or integers).
     """
+    target = archive if isinstance(archive, Target) else Target(fmt="parquet", options={"path": archive})
     try:
-        stored = docs.sparkSession.read.parquet(location).schema
+        # A document store without any document reports no columns.
+        stored = target.read(docs.sparkSession).schema or docs.schema
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         stored = docs.schema
-    docs = docs.select(*(F.col(field.name).cast(field.dataType) for field in stored))
-    docs.write.mode("append").parquet(location)
+    target.write(docs.select(*(F.col(field.name).cast(field.dataType) for field in stored)))
 
 
-def purge_archive(spark: SparkSession, location: str, schema=ARCHIVE) -> None:
+def purge_archive(spark: SparkSession, archive: str | Target, schema=ARCHIVE) -> None:
     """Removes every document and keeps the archive, with its columns, in place."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
+    target = archive if isinstance(archive, Target) else Target(fmt="parquet", options={"path": archive})
+    target.purge(spark, schema)

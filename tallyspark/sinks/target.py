@@ -1,10 +1,11 @@
-"""Serving stores that Spark reaches through its catalog or a connector, as destinations of the jobs."""
+"""Tables of stores that Spark reaches through its catalog or a connector: read, written and emptied by the jobs."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -31,3 +32,19 @@ class Target:
         else:
             mode = "overwrite" if overwrite else "append"
             rows.write.format(self.fmt).options(**self.options).mode(mode).save()
+
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """All rows as stored. ``schema`` is for sources that don't know their own, such as folders of files."""
+        if self.table:
+            return spark.table(self.table)
+        reader = spark.read.format(self.fmt).options(**self.options)
+        return (reader.schema(schema) if schema else reader).load()
+
+    def purge(self, spark: SparkSession, schema: StructType | None = None) -> None:
+        """Removes every row and keeps the table, with its columns, in place."""
+        self.write(spark.createDataFrame([], schema or self.read(spark).schema), overwrite=True)
+
+
+def store_table(fmt: str, options: dict[str, str], name: str) -> Target:
+    """One table of a store: ``{table}`` in the connection options stands for its name."""
+    return Target(fmt=fmt, options={key: value.replace("{table}", name) for key, value in options.items()})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.schemas import ARCHIVE, ENVELOPE, STORED_RAW, snapshot_schema
+from tallyspark.sinks.target import Target
 
 # Table names inside a data folder; each is read as ``<folder>/<name>.parquet``.
 LOG = "interaction_log"
@@ -13,7 +14,7 @@ ARCHIVE_TABLE = "interaction_archive"
 USER_SNAPSHOT = "user_aggregates"
 ITEM_SNAPSHOT = "item_aggregates"
 
-_SCHEMAS = {
+SCHEMAS = {
     LOG: ENVELOPE,
     RAW: STORED_RAW,
     ARCHIVE_TABLE: ARCHIVE,
@@ -28,7 +29,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored table of a data folder, with its declared schema."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def interaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +40,22 @@ def raw_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW)
 
 
-def scan_event_archive(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
-    """Every archived document, unchanged (a file-backed archive at ``location``, Parquet or
-    JSON documents). Parquet keeps the id type it was written with."""
+def scan_event_archive(spark: SparkSession, archive: str | Target, fmt: str = "parquet") -> DataFrame:
+    """Every archived document, unchanged.
+
+    The archive is a table of a store, or a path to Parquet or JSON documents (``fmt``). Parquet keeps the
+    id type it was written with.
+    """
+    if isinstance(archive, Target):
+        return archive.read(spark).select(*ARCHIVE.names)
     reader = spark.read.format(fmt)
     if fmt != "parquet":
         reader = reader.schema(ARCHIVE)
-    return reader.load(location).select(*ARCHIVE.names)
+    return reader.load(archive).select(*ARCHIVE.names)
 
 
-def scan_snapshot(spark: SparkSession, location: str, key: str) -> DataFrame:
+def scan_snapshot(spark: SparkSession, snapshot: str | Target, key: str) -> DataFrame:
     """A whole stored count snapshot, unchanged: keys are not parsed or merged."""
-    return spark.read.schema(snapshot_schema(key)).parquet(location)
+    if isinstance(snapshot, Target):
+        return snapshot.read(spark).select(*snapshot_schema(key).names)
+    return spark.read.schema(snapshot_schema(key)).parquet(snapshot)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import counts, messages, raw_table
 from tallyspark.plans import maintenance
-from tallyspark.plans.jobs import backfill_raw_table
-from tallyspark.schemas import ARCHIVE, STORED_RAW, snapshot_schema
+from tallyspark.plans.jobs import archive_documents, backfill_raw_table
+from tallyspark.schemas import ARCHIVE, ENVELOPE, STORED_RAW, snapshot_schema
+from tallyspark.sinks.archive import append_documents
+from tallyspark.sinks.log import publish_event_stream
 from tallyspark.sinks.raw_table import compact_raw_table, read_raw_table, upsert_raw_events, write_raw_table
 from tallyspark.sources import tables as T
 from tests.helpers import bag, make_log, utc
@@ -135,6 +137,24 @@ def test_restore_skips_unusable_documents_and_can_run_again(spark, work_dir):
         )
 
 
+def test_streamed_messages_are_archived_and_restored_with_exact_ids(spark, work_dir):
+    users = [2**53 + 1, 2**61 + 1, 7]
+    rows = events(spark, [(user, "view", 5, dt.datetime(2026, 3, 1)) for user in users])
+    for part in range(2):  # two files, taken up one micro-batch each
+        rows.write.mode("append").parquet(f"{work_dir}/events")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{work_dir}/events")
+        publish_event_stream(stream, f"{work_dir}/log", f"{work_dir}/checkpoint").processAllAvailable()
+        for query in spark.streams.active:
+            query.stop()
+    log = spark.read.schema(ENVELOPE).parquet(f"{work_dir}/log")
+    append_documents(archive_documents(log), f"{work_dir}/archive")
+    archive = spark.read.parquet(f"{work_dir}/archive")
+    assert archive.select("_id").distinct().count() == archive.count() == 6
+    maintenance.restore_serving_store(archive, "exact_ids", f"{work_dir}/store")
+    restored = {r.id for r in maintenance.restored_rows(spark, "exact_ids").where("source_table = 'user_aggregates'").collect()}
+    assert restored == set(map(str, users))
+
+
 def test_erasure_finds_every_form_of_an_id(spark, work_dir):
     at = dt.datetime(2026, 3, 1)
     source = f"{work_dir}/source"
