@@ -19,7 +19,7 @@ from tallyspark.operators import counts, messages, raw_table, snapshots
 from tallyspark.plans.jobs import backfill_raw_table, load_raw_set
 from tallyspark.schemas import EVENT_FIELDS
 from tallyspark.session import new_work_dir, use_utc
-from tallyspark.sinks import catalog
+from tallyspark.sinks import catalog, exchange
 from tallyspark.sinks.raw_table import RAW_COLUMNS, read_raw_table, upsert_raw_events
 from tallyspark.sources import tables as T
 
@@ -30,23 +30,28 @@ LOAD_TEST_USER = 11100
 # --- building blocks with explicit locations ------------------------------------------------------
 
 
-def replay_quarantine(spark: SparkSession, quarantine_path: str, raw_path: str, copy_path: str) -> None:
+def replay_quarantine(spark: SparkSession, quarantine_path: str, raw_path: str) -> None:
     """Parses quarantined messages again, with lenient ids, and upserts those that became valid.
 
     Ids may now be any JSON number that is whole, or a string of digits. Messages that are still
-    invalid stay in the quarantine. They are first written to ``copy_path``, a new folder that keeps
-    them should the rewrite of the quarantine be cut off. The upsert comes before both and skips
-    stored events, so the job can be run again after a failure at any point.
+    invalid stay in the quarantine. The upsert comes first and skips stored events, and the quarantine's
+    rewrite can be cut off without losing a message, so the job can be run again after a failure at any point.
     """
-    stored = spark.read.parquet(quarantine_path)
+    stored = exchange.rows_with_copies(spark, quarantine_path)
+    if exchange.unfinished_copies(spark, quarantine_path):
+        stored = stored.distinct()
     position = [name for name in stored.columns if name != "payload"]
     log = stored.select(*position, F.col("payload").cast("binary").alias("value"))
     parsed = messages.parsed_messages(log, position, read_id=kind_whole_number)
     upsert_raw_events(parsed.where("_valid").select(*EVENT_FIELDS), raw_path)
-    parsed.where("NOT _valid").select(*stored.columns).write.parquet(copy_path)
-    rest = spark.read.schema(stored.schema).parquet(copy_path).write.mode("overwrite")
-    # A stream's quarantine has one folder per micro-batch.
-    (rest.partitionBy("batch") if "batch" in position else rest).parquet(quarantine_path)
+
+    def put_in_place(rest: DataFrame) -> None:
+        writer = rest.select(*stored.columns).write.mode("overwrite")
+        # A stream's quarantine has one folder per micro-batch.
+        (writer.partitionBy("batch") if "batch" in position else writer).parquet(quarantine_path)
+
+    rest = parsed.where("NOT _valid").select(*stored.columns)
+    exchange.exchange(spark, quarantine_path, rest.write.parquet, put_in_place)
 
 
 def restore_serving_store(
@@ -134,7 +139,7 @@ def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_path, quarantine = f"{work}/raw_table", f"{work}/quarantine"
     load_raw_set(T.raw_interactions(spark, data_dir), raw_path)
     backfill_raw_table(T.interaction_log(spark, data_dir), raw_path, quarantine)
-    replay_quarantine(spark, quarantine, raw_path, f"{work}/still_invalid")
+    replay_quarantine(spark, quarantine, raw_path)
     return read_raw_table(spark, raw_path)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.raw_table import dedupe_events, with_event_date
 from tallyspark.schemas import RAW_KEY, RAW_TABLE
+from tallyspark.sinks import exchange
 from tallyspark.sinks.target import Target
 
 PARTITION_COLUMN = "event_date"
@@ -116,24 +117,27 @@ def _files_per_date(spark, path: str) -> dict[dt.date, Row]:
 
 
 def _merge_files(spark, path: str, wanted: dict[dt.date, int]) -> None:
-    """Rewrites the given dates in at most the wanted number of files each.
-
-    All new files are written aside first; the commit then exchanges one date folder after another,
-    and other dates stay as they are.
-    """
+    """Rewrites the given dates in at most the wanted number of files each; other dates stay as they are."""
+    dates = F.col(PARTITION_COLUMN).isin(*wanted)
     files = spark.createDataFrame(list(wanted.items()), f"{PARTITION_COLUMN} DATE, files INT")
-    rows = spark.read.schema(RAW_TABLE).parquet(path).where(F.col(PARTITION_COLUMN).isin(*wanted))
     file = F.pmod(F.xxhash64(*RAW_KEY), F.col("files"))
-    (
-        rows.join(F.broadcast(files), PARTITION_COLUMN)
-        .repartition(sum(wanted.values()), PARTITION_COLUMN, file)
-        .select(*RAW_COLUMNS)
-        .sortWithinPartitions(PARTITION_COLUMN, "timestamp")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+    rows = exchange.rows_with_copies(spark, path, RAW_TABLE).where(dates)
+    if exchange.unfinished_copies(spark, path):
+        rows = rows.distinct()
+
+    def put_in_place(merged: DataFrame) -> None:
+        (
+            merged.join(F.broadcast(files), PARTITION_COLUMN)
+            .repartition(sum(wanted.values()), PARTITION_COLUMN, file)
+            .select(*RAW_COLUMNS)
+            .sortWithinPartitions(PARTITION_COLUMN, "timestamp")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION_COLUMN)
+            .parquet(path)
+        )
+
+    exchange.exchange(spark, path, lambda copy: write_raw_table(rows, copy), put_in_place)
 
 
 def compact_raw_table(spark, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -141,11 +145,14 @@ def compact_raw_table(spark, path: str, target_bytes: int = TARGET_FILE_BYTES) -
 
     A date is rewritten only if it has more files than its size needs, so a second run rewrites
     nothing. No other writer may be active. Returns ``event_date``, ``events``, ``files_before`` and
-    ``files_after`` for every date. Should the commit itself be cut off, the one date folder it was
-    exchanging is found complete in the table's ``.spark-staging`` folder.
+    ``files_after`` for every date. If a run is cut off, dates may be missing until the next one, which
+    completes the exchange first.
     """
-    before = after = _files_per_date(spark, path)
     needed = lambda date: max(1, math.ceil(date.bytes / target_bytes))
+    cut_off = [_files_per_date(spark, copy) for copy in exchange.unfinished_copies(spark, path)]
+    if cut_off:
+        _merge_files(spark, path, {day: needed(date) for dates in cut_off for day, date in dates.items()})
+    before = after = _files_per_date(spark, path)
     # Merged files can be smaller together than before, which may allow for another merge.
     while wanted := {day: needed(date) for day, date in after.items() if date.files > needed(date)}:
         _merge_files(spark, path, wanted)

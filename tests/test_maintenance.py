@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tallyspark.operators import counts, messages, raw_table
 from tallyspark.plans import maintenance
 from tallyspark.plans.jobs import archive_documents, backfill_raw_table
 from tallyspark.schemas import ARCHIVE, ENVELOPE, STORED_RAW, snapshot_schema
+from tallyspark.sinks import exchange
 from tallyspark.sinks.archive import append_documents
 from tallyspark.sinks.log import publish_event_stream
 from tallyspark.sinks.raw_table import compact_raw_table, read_raw_table, upsert_raw_events, write_raw_table
@@ -56,8 +58,8 @@ def test_replay_releases_once_and_keeps_the_rest(spark, work_dir):
     log = make_log(spark, [message(1), message("2.0"), message('"2"'), message("2.5"), "not json", None])
     raw, quarantine = f"{work_dir}/raw", f"{work_dir}/quarantine"
     backfill_raw_table(log, raw, quarantine)
-    for run in range(2):
-        maintenance.replay_quarantine(spark, quarantine, raw, f"{work_dir}/rest{run}")
+    for _ in range(2):
+        maintenance.replay_quarantine(spark, quarantine, raw)
         assert sorted(r.user_id for r in read_raw_table(spark, raw).collect()) == [1, 2]
         rest = spark.read.parquet(quarantine).select("offset", "payload")
         assert bag(rest.collect()) == bag([(3, message("2.5")), (4, "not json"), (5, None)])
@@ -80,6 +82,60 @@ def test_compaction_merges_each_date_and_keeps_rows(spark, work_dir):
     assert read_raw_table(spark, path).count() == 42
 
 
+class CutOff(Exception):
+    """Stands for a process that dies."""
+
+
+@pytest.fixture(params=["old files gone", "new files in place"])
+def interrupted(request, monkeypatch):
+    """Makes the next exchange of table parts stop before or after the new files are written."""
+    whole = exchange.exchange
+
+    def cut_off(spark, path, write_copy, put_in_place):
+        def stop(rows):
+            if request.param == "new files in place":
+                put_in_place(rows)
+            else:
+                for file in Path(path).rglob("*.parquet"):
+                    file.unlink()
+            raise CutOff
+
+        whole(spark, path, write_copy, stop)
+
+    monkeypatch.setattr(exchange, "exchange", cut_off)
+    return lambda: monkeypatch.setattr(exchange, "exchange", whole)
+
+
+def test_compaction_completes_an_interrupted_run(spark, work_dir, interrupted):
+    path = f"{work_dir}/raw"
+    rows = [(u, "view", 1, dt.datetime(2026, 3, 1 + u % 2, 5, u)) for u in range(30)]
+    for part in (rows[:10], rows[10:]):
+        write_raw_table(raw_table.with_event_date(events(spark, part)), path, mode="append")
+    before = bag(read_raw_table(spark, path).collect())
+    with pytest.raises(CutOff):
+        compact_raw_table(spark, path)
+    interrupted()
+    late = (99, "view", 1, dt.datetime(2026, 3, 1, 9))
+    write_raw_table(raw_table.with_event_date(events(spark, [late])), path, mode="append")  # stored in between
+    compact_raw_table(spark, path)
+    after = read_raw_table(spark, path)
+    assert bag(after.where("user_id < 99").collect()) == before and after.count() == len(before) + 1
+    assert {r.files_before for r in compact_raw_table(spark, path).collect()} == {1}
+
+
+def test_replay_completes_an_interrupted_run(spark, work_dir, interrupted):
+    log = make_log(spark, [message(1), message("2.0"), message("2.5"), "not json", None])
+    raw, quarantine = f"{work_dir}/raw", f"{work_dir}/quarantine"
+    backfill_raw_table(log, raw, quarantine)
+    with pytest.raises(CutOff):
+        maintenance.replay_quarantine(spark, quarantine, raw)
+    interrupted()
+    for _ in range(2):
+        maintenance.replay_quarantine(spark, quarantine, raw)
+        assert sorted(r.user_id for r in read_raw_table(spark, raw).collect()) == [1, 2]
+        assert sorted(r.offset for r in spark.read.parquet(quarantine).collect()) == [2, 3, 4]
+
+
 def test_compaction_never_adds_files(spark, work_dir):
     path = f"{work_dir}/raw"
     for part in range(4):
