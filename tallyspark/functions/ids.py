@@ -53,3 +53,12 @@ def id_from_text(text: Column) -> Column:
 def id_to_text(value: Column) -> Column:
     """An integer id as decimal text: digits with an optional minus, no fraction or exponent."""
     return value.cast("bigint").cast("string")
+
+
+# From here on neighbouring integers can have the same nearest double.
+FIRST_ROUNDED = 1 << 53
+
+
+def may_be_rounded(value: Column) -> Column:
+    """Whether an integer id is so large that storing it as a double can have changed it."""
+    return (value >= FIRST_ROUNDED) | (value <= -FIRST_ROUNDED)

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tallyspark.functions.events import kind_whole_number
-from tallyspark.functions.ids import double_names_any, id_from_double, text_names_any
+from tallyspark.functions.ids import double_names_any, id_from_double, may_be_rounded, text_names_any
 from tallyspark.operators import counts, messages, raw_table, snapshots
 from tallyspark.plans.jobs import backfill_raw_table, load_raw_set
 from tallyspark.schemas import EVENT_FIELDS
 from tallyspark.session import new_work_dir, use_utc
 from tallyspark.sinks import catalog, exchange
-from tallyspark.sinks.raw_table import RAW_COLUMNS, read_raw_table, upsert_raw_events
+from tallyspark.sinks.raw_table import RAW_COLUMNS, complete_interrupted, read_raw_table, rewrite_dates, upsert_raw_events
 from tallyspark.sources import tables as T
 
 # The account that load tests run under.
@@ -79,6 +79,43 @@ def restore_serving_store(
         snapshot.write.insertInto(f"{namespace}.{table}", overwrite=True)
 
 
+def exact_ids(events: DataFrame) -> DataFrame:
+    """What rounded ids stand for, as far as the events tell: ``column``, ``rounded`` and ``exact``.
+
+    An id counts as exact if it is the only one in the events that a double would round to ``rounded``. Ids
+    that the events hold themselves, and ids that several would round to, are left out.
+    """
+    both = F.array(*(F.struct(F.lit(name).alias("column"), F.col(name).alias("id")) for name in ("user_id", "item_id")))
+    known = events.select(F.inline(both)).where(may_be_rounded(F.col("id")))
+    grouped = known.groupBy("column", id_from_double(F.col("id").cast("double")).alias("rounded")).agg(
+        F.min("id").alias("exact"), F.max("id").alias("_last")
+    )
+    return grouped.where("exact = _last AND exact != rounded").drop("_last")
+
+
+def repair_rounded_ids(spark: SparkSession, raw_path: str, exact: DataFrame) -> None:
+    """Gives the raw table's rounded ids their exact values back; events that become equal merge into one.
+
+    ``exact`` has the columns of ``exact_ids``. Only event dates with such an id are rewritten, so a second run
+    changes nothing; a run that was cut off is completed by the next one.
+    """
+    complete_interrupted(spark, raw_path)
+    names = ("user_id", "item_id")
+    of = {name: exact.where(F.col("column") == name).select(F.col("rounded").alias(name), F.col("exact").alias(f"exact_{name}")) for name in names}
+    large = {name: read_raw_table(spark, raw_path).where(may_be_rounded(F.col(name))) for name in names}
+    touched = [large[name].join(of[name], name, "left_semi").select("event_date") for name in names]
+    dates = [row.event_date for row in touched[0].unionByName(touched[1]).distinct().collect()]
+    if not dates:
+        return
+
+    def repaired(rows: DataFrame) -> DataFrame:
+        for name in names:
+            rows = rows.join(of[name], name, "left").withColumn(name, F.coalesce(f"exact_{name}", name))
+        return rows
+
+    rewrite_dates(spark, raw_path, dates, repaired)
+
+
 def restored_rows(spark: SparkSession, namespace: str) -> DataFrame:
     """Every row of a store's two count snapshots, with the number of its raw events."""
     raw = spark.table(f"{namespace}.{catalog.RAW_TABLE}")
@@ -143,6 +180,18 @@ def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_table(spark, raw_path)
 
 
+def rounded_id_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after a backfill, with the exact ids that the exported rows had lost."""
+    use_utc(spark)
+    work = new_work_dir(spark, "rounded_id_repair")
+    raw_path, log = f"{work}/raw_table", T.interaction_log(spark, data_dir)
+    load_raw_set(T.raw_interactions(spark, data_dir), raw_path)
+    backfill_raw_table(log, raw_path, f"{work}/quarantine")
+    exact_ids(messages.valid_events(log)).write.parquet(f"{work}/exact_ids")
+    repair_rounded_ids(spark, raw_path, spark.read.parquet(f"{work}/exact_ids"))
+    return read_raw_table(spark, raw_path)
+
+
 def store_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log and raw table compared per event date; events that the store lost go to a table."""
     use_utc(spark)

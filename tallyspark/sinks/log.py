@@ -66,6 +66,12 @@ def publish_events(
     return int(delivered.get["messages"])
 
 
+def land_batch(messages: DataFrame, destination: str, batch: int) -> None:
+    """Writes a micro-batch's messages to its own folder of a landed log; repeating it changes nothing."""
+    # Every micro-batch has a range of offsets of its own, above those of any batch job so far.
+    _with_positions(messages, (batch + 1) * STREAM_OFFSETS).write.mode("overwrite").parquet(f"{destination}/batch={batch}")
+
+
 def publish_event_stream(
     events: DataFrame,
     destination: str,
@@ -82,15 +88,10 @@ def publish_event_stream(
     number of rows per micro-batch.
     """
     writer = to_messages(events, topic).writeStream.option("checkpointLocation", checkpoint)
-
-    def land(messages: DataFrame, batch: int) -> None:
-        # Every micro-batch has a range of offsets of its own, above those of any batch job so far.
-        _with_positions(messages, (batch + 1) * STREAM_OFFSETS).write.mode("overwrite").parquet(f"{destination}/batch={batch}")
-
     if bootstrap_servers:
         writer = writer.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
     else:
-        writer = writer.foreachBatch(land)
+        writer = writer.foreachBatch(lambda messages, batch: land_batch(messages, destination, batch))
     if trigger:
         writer = writer.trigger(processingTime=trigger)
     return writer.start()

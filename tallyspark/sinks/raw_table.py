@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
@@ -140,6 +141,29 @@ def _merge_files(spark, path: str, wanted: dict[dt.date, int]) -> None:
     exchange.exchange(spark, path, lambda copy: write_raw_table(rows, copy), put_in_place)
 
 
+def complete_interrupted(spark, path: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Puts rows back in place that an interrupted rewrite of some dates left in a copy only."""
+    cut_off = [_files_per_date(spark, copy) for copy in exchange.unfinished_copies(spark, path)]
+    if cut_off:
+        _merge_files(spark, path, {day: _needed(date, target_bytes) for dates in cut_off for day, date in dates.items()})
+
+
+def _needed(date: Row, target_bytes: int) -> int:
+    return max(1, math.ceil(date.bytes / target_bytes))
+
+
+def rewrite_dates(spark, path: str, dates: list[dt.date], change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replaces the rows of some event dates by ``change`` of them; equal rows become one."""
+    changed = change(read_raw_table(spark, path).where(F.col(PARTITION_COLUMN).isin(*dates))).select(*RAW_COLUMNS).distinct()
+
+    def put_in_place(rows: DataFrame) -> None:
+        laid_out = rows.select(*RAW_COLUMNS).hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, "timestamp")
+        writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(PARTITION_COLUMN).parquet(path)
+
+    exchange.exchange(spark, path, lambda copy: write_raw_table(changed, copy), put_in_place)
+
+
 def compact_raw_table(spark, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merges the small files that appends leave in the raw table; its rows stay the same.
 
@@ -148,13 +172,10 @@ def compact_raw_table(spark, path: str, target_bytes: int = TARGET_FILE_BYTES) -
     ``files_after`` for every date. If a run is cut off, dates may be missing until the next one, which
     completes the exchange first.
     """
-    needed = lambda date: max(1, math.ceil(date.bytes / target_bytes))
-    cut_off = [_files_per_date(spark, copy) for copy in exchange.unfinished_copies(spark, path)]
-    if cut_off:
-        _merge_files(spark, path, {day: needed(date) for dates in cut_off for day, date in dates.items()})
+    complete_interrupted(spark, path, target_bytes)
     before = after = _files_per_date(spark, path)
     # Merged files can be smaller together than before, which may allow for another merge.
-    while wanted := {day: needed(date) for day, date in after.items() if date.files > needed(date)}:
+    while wanted := {day: n for day, date in after.items() if date.files > (n := _needed(date, target_bytes))}:
         _merge_files(spark, path, wanted)
         after = _files_per_date(spark, path)
     return spark.createDataFrame(

@@ -165,6 +165,28 @@ def test_funnel_follows_time_order(spark):
     assert bag(out.collect()) == [(5, 3, 2, 1), (6, 0, 0, 0)]
 
 
+def test_rounded_ids_get_their_exact_values_back(spark, work_dir):
+    big = 2**61
+    at, other = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    # One exact id rounds to ``big + 512``; two to ``2 * big``; ``big`` itself is a known user.
+    known = [big + 513, 2 * big + 1, 2 * big - 1, big, big + 1, 7]
+    log = events(spark, [(user, "view", 1, at) for user in known])
+    raw = f"{work_dir}/raw"
+    stored = [(big + 512, "view", 1, at), (big + 513, "view", 1, at), (big + 512, "click", 1, at), (2 * big, "view", 1, at), (big, "view", 1, at)]
+    write_raw_table(raw_table.with_event_date(events(spark, [*stored, (7, "view", big + 512, other)])), raw)
+    untouched = {f for f in spark.read.parquet(raw).inputFiles() if "2026-03-02" in f}
+    for _ in range(2):
+        maintenance.repair_rounded_ids(spark, raw, maintenance.exact_ids(log))
+        found = {tuple(r)[:3] for r in read_raw_table(spark, raw).collect()}
+        assert found == {
+            (big + 513, "view", 1), (big + 513, "click", 1), (2 * big, "view", 1), (big, "view", 1), (7, "view", big + 512)
+        }
+        assert read_raw_table(spark, raw).count() == 5
+        assert untouched <= set(spark.read.parquet(raw).inputFiles())
+    upsert_raw_events(events(spark, [(big + 513, "view", 1, at), (8, "view", 1, at)]), raw)
+    assert read_raw_table(spark, raw).count() == 6
+
+
 def test_reconciliation_rounds_ids_and_keeps_exact_ones(spark):
     big = 2**61 + 1
     late = dt.datetime(2026, 3, 2)

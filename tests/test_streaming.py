@@ -12,6 +12,7 @@ from tallyspark.operators import counts, messages
 from tallyspark.plans.stream_queries import run_count_stream
 from tallyspark.sources.log import stream_log_files
 from tallyspark.streaming import jobs as S
+from tallyspark.streaming.clean_topic import publish_new_events, start_clean_topic
 from tests.helpers import bag, make_log
 
 PAYLOADS = [
@@ -200,3 +201,22 @@ def test_count_stream_over_an_empty_landing_returns_no_rows(spark, work_dir):
     spark.createDataFrame([], "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int").write.parquet(landing)
     out = run_count_stream(spark, landing, "user_id", f"{work_dir}/work")
     assert out.count() == 0 and out.columns == ["user_id", "total_interactions", "average_interactions"]
+
+
+def test_clean_topic_publishes_each_event_once_across_restarts(spark, work_dir):
+    payload = '{"user_id": %s, "item_id": 5, "interaction_type": "%s", "timestamp": "2026-03-05T12:00:00%s"}'
+    first = [payload % (1, "click", ""), payload % (1, "click", ".000Z"), payload % (1, "Click", ""), "not json", None]
+    # The same event in another form and order, and one that differs by a microsecond.
+    later = ['{"item_id":5,"timestamp":"2026-03-05T14:00:00+02:00","interaction_type":"click","user_id":1,"extra":1}', payload % (1, "click", ".000001")]
+    for part in (first, later, later):
+        make_log(spark, part).write.mode("append").parquet(f"{work_dir}/log")
+        log = stream_log_files(spark, f"{work_dir}/log")
+        S.supervise(spark, [start_clean_topic(log, f"{work_dir}/topic", f"{work_dir}/state", available_now=True)])
+    published = spark.read.parquet(f"{work_dir}/topic")
+    assert sorted(bytes(r.value).decode() for r in published.collect()) == sorted(
+        [payload % (1, "click", ""), payload % (1, "Click", ""), payload % (1, "click", ".000001")]
+    )
+    # A micro-batch that is repeated after a failure changes nothing.
+    events = messages.valid_events(make_log(spark, first))
+    publish_new_events(events, 0, f"{work_dir}/state/published", f"{work_dir}/topic", "output_topic_sink", None)
+    assert spark.read.parquet(f"{work_dir}/topic").count() == 3
