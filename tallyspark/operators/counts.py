@@ -164,25 +164,28 @@ def hourly_interaction_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def purchase_funnel(events: DataFrame) -> DataFrame:
+def purchase_funnel(events: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """Per item: users who viewed it, then clicked it, then purchased it, by event time.
 
     A click counts from the user's first view of the item on, a purchase from the first such click
-    on. The first view per user and item is joined back to the events rather than ordering each pair's
-    events, so that one very active pair is no single task's work.
+    on. Events are ordered within chunks of time only, and a user and item's chunks are then put together from
+    a few times each, so that one very active pair is no single task's work.
     """
     t, at = F.col("interaction_type"), F.col("timestamp")
     pair = ["item_id", "user_id"]
-    first_views = events.where(t == "view").groupBy(*pair).agg(F.min("timestamp").alias("viewed"))
-    steps = (
-        events.select(*pair, "interaction_type", "timestamp")
-        .join(first_views, pair, "left")
-        .groupBy(*pair)
-        .agg(
-            F.min("viewed").alias("viewed"),
-            F.min(F.when((t == "click") & (at >= F.col("viewed")), at)).alias("clicked"),
-            F.max(F.when(t == "purchase", at)).alias("purchased"),
-        )
+    rows = events.select(*pair, "interaction_type", "timestamp", F.floor(F.unix_seconds("timestamp") / chunk_seconds).alias("chunk"))
+    up_to_now = Window.partitionBy(*pair, "chunk").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, 0)
+    viewed = F.max(t == "view").over(up_to_now)
+    chunks = rows.withColumn("_viewed", viewed).groupBy(*pair, "chunk").agg(
+        F.bool_or(t == "view").alias("viewed"),
+        F.min(F.when(t == "click", at)).alias("any_click"),
+        F.min(F.when((t == "click") & F.col("_viewed"), at)).alias("later_click"),
+        F.max(F.when(t == "purchase", at)).alias("purchased"),
+    )
+    first_view = F.min(F.when(F.col("viewed"), F.col("chunk"))).over(Window.partitionBy(*pair))
+    clicked = F.when(F.col("chunk") > F.col("_first"), F.col("any_click")).when(F.col("chunk") == F.col("_first"), F.col("later_click"))
+    steps = chunks.withColumn("_first", first_view).groupBy(*pair).agg(
+        F.min("_first").alias("viewed"), F.min(clicked).alias("clicked"), F.max("purchased").alias("purchased")
     )
     return steps.groupBy("item_id").agg(
         F.count("viewed").alias("viewers"),

@@ -43,6 +43,8 @@ POSITION = ("topic", "partition", "offset")
 # Reasons a message is rejected, in the order they are checked.
 REJECT_REASONS = ("no_payload", "not_object", "user_id", "item_id", "interaction_type", "timestamp")
 
+_KIND_NAMES = ("BIGINT", "integer", "STRING", "string", "BOOLEAN", "boolean", "VOID", "null")
+
 
 def _with_document(log: DataFrame, keep: list[str]) -> DataFrame:
     """Stage 1 and 2: payload text, then the payload as a VARIANT object (or null)."""
@@ -111,6 +113,33 @@ def parsed_messages(
     )
 
 
+def payload_fields(log: DataFrame) -> DataFrame:
+    """Every top-level field of the payloads, with its kind of value, how often it occurs and since when.
+
+    Only payloads that are one JSON object have fields; one that repeats a name is left out. Kinds are string,
+    integer (written without fraction or exponent), number, boolean, null, object and array. Whole numbers
+    beyond 64 bits count as integers, from 39 digits on as numbers.
+    """
+    docs = _with_document(log, ["timestamp"]).select("timestamp", "_doc").where("_doc IS NOT NULL")
+    fields = docs.lateralJoin(log.sparkSession.tvf.variant_explode(F.col("_doc").outer())).select(
+        "timestamp", F.col("key").alias("field_name"), json_kind(F.col("value")).alias("kind"), F.col("value").alias("_value")
+    )
+    kind = F.col("kind")
+    beyond_64_bits = F.abs(F.try_variant_get("_value", "$", "double")) >= 2.0**63
+    value_kind = (
+        F.when(kind.isin("BIGINT", "STRING", "BOOLEAN", "VOID"), F.element_at(F.create_map(*map(F.lit, _KIND_NAMES)), kind))
+        .when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind.rlike(r"^DECIMAL\([0-9]+,0\)$") & beyond_64_bits, "integer")
+        .otherwise("number")
+    )
+    return fields.groupBy("field_name", value_kind.alias("value_kind")).agg(
+        F.count("*").alias("messages"),
+        F.min("timestamp").alias("first_ingest_time"),
+        F.max("timestamp").alias("last_ingest_time"),
+    )
+
+
 def is_valid() -> Column:
     """True exactly when all four event fields are non-null."""
     cond = F.lit(True)

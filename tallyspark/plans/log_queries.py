@@ -256,3 +256,13 @@ def returning_users_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'week_sketches')}/users"
     journeys.week_sketches(_events(spark, data_dir)).write.mode("append").parquet(path)
     return journeys.returning_users(spark.read.parquet(path))
+
+
+def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of offsets that never reached the landed log."""
+    return log_reports.lost_offset_ranges(_log(spark, data_dir))
+
+
+def payload_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that payloads carry, with its kinds of value."""
+    return messages.payload_fields(_log(spark, data_dir))

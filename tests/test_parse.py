@@ -153,3 +153,15 @@ def test_number_times_keep_their_literal(spark):
     payloads = ['{"timestamp": 1737201600.50}', '{"timestamp":1737201600.0}', '{"a": {"timestamp": 1.50}, "timestamp": 5}']
     rows = messages.parse_event_time(make_log(spark, payloads)).orderBy("offset").collect()
     assert [r.time_text for r in rows] == ["1737201600.50", "1737201600.0", "5"]
+
+
+def test_payload_fields_and_their_kinds(spark):
+    made_up = [
+        '{"a": 7, "A": 7.0, "s": "7", "big": 12345678901234567890, "e": 1e3, "n": null, "o": {"x": 1}, "l": [1], "b": true}',
+        '{"a": "x", "\\u0061b": -1, " a": false}', '{"a": 1}', "[1]", "7", "{}", "not json", '{"a": 1', "", None,
+    ]
+    found = {(r.field_name, r.value_kind): r.messages for r in messages.payload_fields(make_log(spark, made_up)).collect()}
+    assert found == {
+        ("a", "integer"): 2, ("a", "string"): 1, ("A", "number"): 1, ("s", "string"): 1, ("big", "integer"): 1, ("e", "number"): 1,
+        ("n", "null"): 1, ("o", "object"): 1, ("l", "array"): 1, ("b", "boolean"): 1, ("ab", "integer"): 1, (" a", "boolean"): 1,
+    }

@@ -189,3 +189,15 @@ def test_conform_aggregates_fails_on_overflow_without_ansi(spark):
             snapshots.conform_aggregates(c, "user_id").collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_lost_offsets_are_found_within_and_across_blocks(spark):
+    from tallyspark.operators.log_reports import lost_offset_ranges, partition_coverage
+
+    gaps = [(100, 102), (107, 107), (32_760, 32_775), (65_537, 139_999), (150_000, 150_000)]
+    there = " AND ".join(f"id NOT BETWEEN {first} AND {last}" for first, last in gaps)
+    rows = spark.range(150_002).where(there)
+    rows = rows.unionByName(rows.where("id % 1000 = 1")).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "timestamp '2026-03-01' AS timestamp")
+    found = lost_offset_ranges(rows).orderBy("first_missing").collect()
+    assert [(r.first_missing, r.last_missing) for r in found] == gaps
+    assert partition_coverage(rows).first().missing_offsets == sum(r.lost_offsets for r in found)
