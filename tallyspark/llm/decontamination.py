@@ -95,10 +95,8 @@ class Finder:
                 if any(whole_words(text, start, start + len(pattern)) for start in starts):
                     found.append({"item_id": item_id, "distance": 0})
                 continue
-            best, done = edits + 1, -1
+            best = edits + 1
             for start in sorted(starts):
-                if start + edits <= done and best == 0:
-                    continue
                 stretch = text[max(0, start - edits) : max(0, start + len(pattern) + edits)]
                 if pattern in stretch:
                     best = 0
@@ -133,7 +131,11 @@ def items_in(text: Column, items: list[tuple[int, str]]) -> Column:
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document and benchmark item that occurs in it: ``doc_id``, ``item_id``, ``distance``."""
+    """Each document and benchmark item that occurs in it: ``doc_id``, ``item_id``, ``distance``.
+
+    Null and empty texts hold no item. Rows that repeat a document each give their rows; a repeated item
+    gives one, and items without an id or a text are left out.
+    """
     docs = read(spark, data_dir, "documents")
     out = None
     for items in passes(read(spark, data_dir, "benchmark")):

@@ -249,4 +249,4 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     groups = near_duplicate_groups(docs)
     gone = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.bool_or("kept").alias("any")).where("NOT any")
-    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*(f"`{c}`" for c in docs.columns))

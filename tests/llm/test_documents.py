@@ -71,6 +71,14 @@ def test_near_duplicate_groups_equal_all_pairs(docs, rows, words, percent):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), least[r.doc_id], least[r.doc_id] == r.doc_id)
 
 
+def test_near_duplicates_go_whatever_other_columns_are_called(spark):
+    text = prose(60)
+    rows = [(1, text, "a", 0), (2, text + " more", "b", 0), (3, prose(60), "c", 0), (None, text, "d", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` string, kept int")
+    left = near_duplicates.drop_near_duplicates(docs)
+    assert left.columns == docs.columns and {r[0] for r in left.collect()} == {1, 3, None}
+
+
 def test_required_matches_follow_from_the_similarity():
     assert [near_duplicates.signature_size(p) for p in (85, 80, 60, 50)] == [(32, 16), (40, 18), (40, 9), (40, 6)]
     with pytest.raises(ValueError):
