@@ -80,8 +80,9 @@ def resample(docs: DataFrame, share: float, seed: int = 0) -> DataFrame:
     noise = F.xxhash64("doc_id", "text", F.lit(seed))
     rows = kept(docs.select("doc_id", weigh(F.col("text"), noise).alias("w")).select("doc_id", "w.*"), "ratios")
     sized = rows.select(F.lit(None).cast("string").alias("source"), F.lit(1).alias("size"), "key")
-    threshold = budget_thresholds(sized, {None: share * rows.count()})[None]
-    return rows.select("doc_id", "log_ratio", (F.col("key") < threshold).alias("selected"))
+    threshold, at_it = budget_thresholds(sized, {None: share * rows.count()})[None]
+    # Rows at the threshold itself are taken if that comes nearer to the share.
+    return rows.select("doc_id", "log_ratio", (F.col("key") < threshold + int(at_it > 0.5)).alias("selected"))
 
 
 def sampled_ids(ids: DataFrame, size: int = SAMPLE) -> DataFrame:
