@@ -15,7 +15,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.session import new_work_dir
+from tallyspark.session import stored
 
 TASTES = 12
 #: A taste's shares count as if so many users of average taste belonged to it as well.
@@ -23,13 +23,6 @@ AVERAGE_USERS = 1000
 OUTPUT = "user_id BIGINT, rank INT, item_id BIGINT, score DOUBLE"
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """The rows, computed once and read back from the shared working folder."""
-    path = new_work_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def user_tastes(pairs: DataFrame, tastes: int = TASTES) -> DataFrame:
     """``user_id`` and ``taste`` (from 0) for each user of ``pairs`` (``user_id``, ``item_id``, ``times``).
 
@@ -41,7 +34,7 @@ def user_tastes(pairs: DataFrame, tastes: int = TASTES) -> DataFrame:
     )
     model = ALS(rank=16, maxIter=8, regParam=0.5, alpha=1.0, implicitPrefs=True, seed=1).fit(rated)
     placed = model.userFactors.select("id", array_to_vector("features").alias("place"))
-    placed = _stored(Normalizer(inputCol="place", outputCol="features").transform(placed).select("id", "features"), "tastes")
+    placed = stored(Normalizer(inputCol="place", outputCol="features").transform(placed).select("id", "features"), "tastes")
     grouped = KMeans(k=tastes, maxIter=20, seed=1).fit(placed).transform(placed)
     users = pairs.select("user_id").distinct().withColumn("id", F.hash("user_id"))
     return users.join(grouped.select("id", F.col("prediction").alias("taste")), "id").select("user_id", "taste")
@@ -58,12 +51,20 @@ def _ranked_items(known: DataFrame, tastes: int) -> DataFrame:
     items = counts.groupBy("item_id").agg((F.sum("having") / F.lit(everyone)).alias("usual"))
     listed = items.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1))))
     score = (F.coalesce("having", F.lit(0)) + AVERAGE_USERS * F.col("usual")) / (F.col("users") + AVERAGE_USERS)
-    order = Window.partitionBy("taste").orderBy(F.desc("score"), "item_id")
-    return (
+    scored = (
         listed.join(F.broadcast(users), "taste")
         .join(counts, ["taste", "item_id"], "left")
         .select("taste", "item_id", score.alias("score"))
-        .withColumn("position", F.row_number().over(order))
+    )
+    # Ranked in ranges of the whole order, so that no task sorts all items of a taste.
+    ranges = scored.repartitionByRange("taste", F.desc("score"), "item_id").withColumn("range", F.spark_partition_id())
+    ranges = stored(ranges, "scored-items")
+    sizes = ranges.groupBy("taste", "range").agg(F.count("*").alias("size"))
+    earlier = Window.partitionBy("taste").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("taste", "range", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("taste", "range").orderBy(F.desc("score"), "item_id"))
+    return ranges.withColumn("within", within).join(F.broadcast(before), ["taste", "range"]).select(
+        "taste", "item_id", "score", (F.col("before") + F.col("within")).cast("int").alias("position")
     )
 
 
@@ -74,11 +75,11 @@ def recommend_items(events: DataFrame, k: int = 10, tastes: int = TASTES) -> Dat
     all but a few items gets those few. ``score`` is the share of users of the same taste that have
     the item, smoothed.
     """
-    pairs = _stored(events.groupBy("user_id", "item_id").agg(F.count("*").alias("times")), "pairs")
+    pairs = stored(events.groupBy("user_id", "item_id").agg(F.count("*").alias("times")), "pairs")
     if pairs.isEmpty():
         return events.sparkSession.createDataFrame([], OUTPUT)
-    known = _stored(pairs.join(user_tastes(pairs, tastes), "user_id").select("user_id", "item_id", "taste"), "known")
-    items = _stored(_ranked_items(known, tastes), "ranked-items")
+    known = stored(pairs.join(user_tastes(pairs, tastes), "user_id").select("user_id", "item_id", "taste"), "known")
+    items = stored(_ranked_items(known, tastes), "ranked-items")
     # Of a list's first k + n items, a user who knows n items doesn't know k at least.
     reach = known.groupBy("user_id", "taste").agg((F.count("*") + k).cast("int").alias("reach"))
     offered = reach.select("user_id", "taste", F.explode(F.sequence(F.lit(1), "reach")).alias("position"))

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import counts as C
-from tallyspark.operators import journeys, log_reports, messages, raw_table, recommendations, sessions, sketches, snapshots
-from tallyspark.session import new_work_dir, use_utc
+from tallyspark.operators import journeys, log_reports, messages, raw_table, recommendations, related_items, sessions, sketches, snapshots
+from tallyspark.session import new_work_dir, stored, use_utc
 from tallyspark.sources import tables as T
 
 
@@ -246,6 +246,13 @@ def item_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend_items(_events(spark, data_dir))
 
 
+def related_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items whose buyers overlap most with each purchased item's, as a table to look items up in."""
+    related = related_items.related_items(_events(spark, data_dir))
+    # Each item's rows lie together, in files that hold a range of items.
+    return stored(related.repartitionByRange("item_id").sortWithinPartitions("item_id", "rank"), "related_items")
+
+
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the click that it is credited to."""
     return journeys.purchase_attribution(_events(spark, data_dir))
