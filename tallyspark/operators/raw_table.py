@@ -58,11 +58,12 @@ def activity_summary(raw: DataFrame) -> DataFrame:
     """Per user: row count and the time and type of the first row in storage order.
 
     Storage order is interaction type, then item, then time, ascending, with strings compared
-    by their UTF-8 bytes. ``min`` over a struct of the order columns finds that row with a
-    partial aggregate, so a user holding a third of all rows still needs no single-task sort.
+    by their UTF-8 bytes. Rows are first reduced to one per user, type and item by a hash aggregate, which
+    needs no sort and spreads a very active user's rows over many tasks.
     """
+    kinds = raw.groupBy("user_id", "interaction_type", "item_id").agg(F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("timestamp"))
     first = F.min(F.struct("interaction_type", "item_id", "timestamp"))
-    agg = raw.groupBy("user_id").agg(F.count(F.lit(1)).alias("interaction_count"), first.alias("_first"))
+    agg = kinds.groupBy("user_id").agg(F.sum("rows").alias("interaction_count"), first.alias("_first"))
     return agg.select(
         F.col("_first.timestamp").alias("timestamp"),
         "user_id",
