@@ -1,8 +1,8 @@
 """Exact top-k search by integer inner product over an impact-ordered index.
 
-A batch of vectors is indexed by impact: the components of each magnitude class form one segment.
-Segments are processed from the highest impact down for a whole block of queries at a time. After
-each, the components not yet seen can change a score by at most the product of their norm and the
+A batch of vectors is indexed by postings: a segment lists the vectors whose component in one dimension has
+one quantised size, its impact. Segments are processed from the highest impact down, each for a whole block of
+queries. After an impact, the components not yet seen can change a score by at most the product of their norm and the
 query's, so a vector whose bound stays below a query's k-th best is out for good. Processing stops
 when few possible members are left, which are then scored exactly.
 """
@@ -22,7 +22,9 @@ SCALE = 64
 #: Queries answered in one pass over the vectors, about; more queries take more passes.
 PASS_QUERIES = 20_000
 #: Queries and vectors compared at once within a task.
-QUERY_BLOCK, VECTOR_BLOCK = 256, 4096
+QUERY_BLOCK, VECTOR_BLOCK = 512, 1024
+#: Quantised sizes of components.
+IMPACTS = 8
 #: Stop when at most this many possible members per query are left.
 FEW = 64
 
@@ -36,28 +38,47 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def _segments(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The components of each magnitude class, highest first, and each vector's norm without them."""
-    size = np.abs(vectors)
-    levels = [size.max(initial=0) / 4, size.max(initial=0) / 10, 0]
-    out, above = [], np.inf
-    for level in levels:
-        part = np.where((size >= level) & (size < above), vectors, 0)
-        out.append((part, np.sqrt(np.where(size < level, vectors, 0) ** 2 @ np.ones(vectors.shape[1]))))
-        above = level
+def _largest(vectors: np.ndarray) -> float:
+    return max(np.abs(vectors).max(initial=0), 1)
+
+
+def _segments(vectors: np.ndarray) -> list[tuple[list[tuple[int, np.ndarray, np.ndarray]], np.ndarray]]:
+    """Posting segments by falling impact: for each dimension the vectors with a component of that size.
+
+    Each impact comes with the norms of what the vectors hold below it. Zeros have no posting.
+    """
+    scaled = (vectors / _largest(vectors)).astype(np.float32)
+    impact = np.ceil(np.abs(scaled) * IMPACTS).astype(np.int8)
+    out = []
+    for level in range(IMPACTS, 0, -1):
+        dimensions, rows = np.nonzero((impact == level).T)
+        found, starts = np.unique(dimensions, return_index=True)
+        postings = [(d, r, scaled[r, d][:, None]) for d, r in zip(found, np.split(rows, starts[1:]))]
+        out.append((postings, np.linalg.norm(np.where(impact < level, vectors, 0), axis=1)))
     return out
 
 
 def _best(queries, query_ids, vectors, ids, segments, k, least) -> tuple[np.ndarray, ...]:
     """Query index, vector id and score of every vector that may be among a query's k best."""
+    # Scores are added up in single precision, in units that keep them small; what that may lose widens the bounds.
+    unit = _largest(queries) * _largest(vectors)
+    weights = np.ascontiguousarray((queries / _largest(queries)).T, np.float32)
     norms = np.linalg.norm(queries, axis=1)[:, None]
-    scores = np.zeros((len(queries), len(vectors)))
+    whole = np.linalg.norm(vectors, axis=1)
+    rounding = whole * (queries.shape[1] + 2) * 2.0**-22
+    # A row for each vector, so that a posting adds to all queries at once.
+    sums = np.zeros((len(vectors), len(queries)), np.float32)
     own = query_ids[:, None] == ids
-    for part, rest in segments:
-        scores += queries @ part.T
-        slack = norms * rest * (1 + 1e-9)
-        sure = np.where(own, -np.inf, scores - slack)
+    possible = ~own
+    for postings, rest in segments:
+        for dimension, rows, values in postings:
+            sums[rows] += values * weights[dimension]
+        # While much is left to add, nothing can be ruled out.
+        if rest.sum() > whole.sum() / 4:
+            continue
+        scores, slack = sums.T * unit, norms * (rest + rounding)
         if len(ids) > k:
+            sure = np.where(own, -np.inf, scores - slack)
             least = np.maximum(least, np.partition(sure, len(ids) - k, axis=1)[:, len(ids) - k])
         possible = (scores + slack >= least[:, None]) & ~own
         if possible.sum() <= FEW * len(queries):
