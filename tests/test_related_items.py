@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
@@ -36,5 +37,25 @@ def test_related_items_equal_brute_force(spark, seed, heavy):
     assert bag(found.collect()) == _expected(rows, 4)
 
 
+def _most_rows(plan):
+    """The most rows that any step of an executed plan made."""
+    rows = plan.metrics().get("numOutputRows")
+    inner = [plan.children().apply(i) for i in range(plan.children().size())]
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        inner.append(plan.executedPlan())
+    elif kind.endswith("QueryStageExec"):
+        inner.append(plan.plan())
+    return max([rows.get().value() if rows.isDefined() else 0, *map(_most_rows, inner)])
+
+
+def test_items_of_one_busy_buyer_are_not_all_compared(spark):
+    # User 0 buys all 780 items, and each two of 40 others have one of them in common.
+    bought = [(user, item, "purchase") for item, pair in enumerate(itertools.combinations(range(1, 41), 2)) for user in (0, *pair)]
+    found = related_items(spark.createDataFrame(bought, SCHEMA), 4, 30)
+    assert bag(found.collect()) == _expected(bought, 4)
+    assert _most_rows(found._jdf.queryExecution().executedPlan()) < 780 * 780 / 4
+
+
 def test_no_purchases_give_no_rows(spark):
     assert related_items(spark.createDataFrame([(1, 2, "view")], SCHEMA)).count() == 0
